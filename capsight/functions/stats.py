@@ -45,11 +45,20 @@ def exact_percentiles(df: DataFrame, keys, value: str, qs, names=None,
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", probes, accuracy).alias("_pa"))
 
+    # A group of at most ``accuracy`` rows is its own band (bounded by
+    # ``accuracy`` values); larger groups use the bracket, whose margin of
+    # 4n/accuracy ranks covers both the sketch error (n/accuracy) and the
+    # one-rank offset between the sketch's rank and the interpolation position.
+    small = F.col("n") <= F.lit(accuracy)
+    lo = [F.when(small, F.lit(float("-inf"))).otherwise(F.col("_pa")[2 * j])
+          for j in range(len(qs))]
+    hi = [F.when(small, F.lit(float("inf"))).otherwise(F.col("_pa")[2 * j + 1])
+          for j in range(len(qs))]
     tags = F.array(*[
         F.struct(
             F.lit(j).alias("q"),
-            F.when(F.col("_v") < F.col("_pa")[2 * j], F.lit(True))
-             .when(F.col("_v") <= F.col("_pa")[2 * j + 1], F.lit(False)).alias("below"))
+            F.when(F.col("_v") < lo[j], F.lit(True))
+             .when(F.col("_v") <= hi[j], F.lit(False)).alias("below"))
         for j in range(len(qs))])
     tagged = (data.join(bounds, grouped)
               .select(*grouped, "n", "_v", F.explode(tags).alias("_t"))
