@@ -102,24 +102,26 @@ def exploratory_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # streaming -----------------------------------------------------------------
 
-def streaming_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Runs the streaming quarantine over the sale-line table until all of it
-    has arrived, then returns everything the sinks hold."""
-    root = run_folder(spark, "stream-quarantine")
+def streaming_quarantine(spark: SparkSession, arrivals_dir: str, root: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Quarantines every sale-line file that has arrived in ``arrivals_dir``
+    (resuming from the checkpoint under ``root``), then returns everything
+    the clean and rejected sinks hold."""
     q = squarantine.start_quarantine(
-        spark, join(source_dir, "transaction_lines.parquet"), join(root, "sink"),
-        join(root, "checkpoint"))
+        spark, arrivals_dir, join(root, "sink"), join(root, "checkpoint"),
+        max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return squarantine.read_quarantine(spark, join(root, "sink"))
 
 
-def streaming_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Runs the streaming outlet-month rollup over the sale-line table until
-    all of it has arrived, then returns the current outlet-month table."""
-    root = run_folder(spark, "stream-rollup")
+def streaming_rollup(spark: SparkSession, arrivals_dir: str, root: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rolls every sale-line file that has arrived in ``arrivals_dir`` into
+    the outlet-month table under ``root`` (resuming from its checkpoint),
+    then returns the current outlet-month totals."""
     q = srollup.start_rollup(
-        spark, join(source_dir, "transaction_lines.parquet"), join(root, "table"),
-        join(root, "checkpoint"))
+        spark, arrivals_dir, join(root, "table"), join(root, "checkpoint"),
+        max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return srollup.current_totals(spark, join(root, "table"))
 

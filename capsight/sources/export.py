@@ -28,12 +28,15 @@ def validate_output(written: DataFrame, expected_rows: DataFrame) -> DataFrame:
     exp = expected_rows.select(F.col(expected_rows.columns[0]).alias("expected"))
     j = agg.join(F.broadcast(exp.withColumn("_one", F.lit(1))),
                  F.lit(1) == F.col("_one"))
+    def check(name, value, passed):
+        return F.struct(F.lit(name).alias("check"), F.col(value).cast("long").alias("value"),
+                        passed.alias("passed"))
+
     checks = F.array(
-        F.struct(F.lit("row_count").alias("check"), F.col("rows").alias("value"),
-                 (F.col("rows") == F.col("expected")).alias("passed")),
-        F.struct(F.lit("null_estimates"), F.col("nulls"), F.col("nulls") == 0),
-        F.struct(F.lit("negative_estimates"), F.col("negatives"), F.col("negatives") == 0),
-        F.struct(F.lit("distinct_ids"), F.col("ids"), F.col("ids") == F.col("rows")))
+        check("row_count", "rows", F.col("rows") == F.col("expected")),
+        check("null_estimates", "nulls", F.col("nulls") == 0),
+        check("negative_estimates", "negatives", F.col("negatives") == 0),
+        check("distinct_ids", "ids", F.col("ids") == F.col("rows")))
     return j.select(F.explode(checks).alias("c")).select(
         F.col("c.check").alias("check"), F.col("c.value").cast("long").alias("value"),
         F.col("c.passed").alias("passed"))
