@@ -9,6 +9,7 @@ and the observed best month.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -64,13 +65,17 @@ def fit_regression(table: DataFrame, cols: list, settings: Settings = DEFAULTS
                          "looks capped, so there is no uncapped target to learn from")
     assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
     rows = assembler.transform(train).select("features", F.col(TARGET).cast("double").alias("label"))
-    rows = rows.checkpoint()
+    # Boosting runs a few jobs per tree over the training rows, so task count
+    # is the fixed cost of every tree: size partitions by the row count
+    # rather than by the input's file layout.
+    parts = max(1, math.ceil(n / settings.rows_per_fit_partition))
+    rows = rows.repartition(parts).checkpoint()
     gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="squared",
                        maxIter=settings.trees, maxDepth=settings.depth,
                        stepSize=settings.learning_rate / 2.0,
                        subsamplingRate=settings.subsample,
                        minInstancesPerNode=settings.min_leaf, seed=settings.seed,
-                       cacheNodeIds=True, checkpointInterval=10)
+                       cacheNodeIds=False, checkpointInterval=50)
     model = gbt.fit(rows)
     return FittedRegression(model, cols, table, n)
 

@@ -18,7 +18,6 @@ resolved (at the latest when h exceeds the data's diameter).
 
 from __future__ import annotations
 
-import itertools
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -71,19 +70,23 @@ def knn_peers(features: DataFrame, settings: Settings = DEFAULTS,
     h = min(1.0 / stats[f"s_{c}"] for c in active) if active else 1.0
     spans = base.agg(*[(F.max(c) - F.min(c)).alias(c) for c in cols]).first()
     diameter = math.sqrt(sum((spans[c] / stats[f"s_{c}"]) ** 2 for c in active))
-    offsets = list(itertools.product((-1, 0, 1), repeat=len(active)))
     found = []
+    held = []
     unresolved = queries
     while True:
         cell = {c: F.floor(F.col(f"z_{c}") / F.lit(h)) for c in active}
         data = vecs.select(*cols, "cnt", *[F.col(f"z_{c}") for c in active],
                            *[cell[c].alias(f"cell_{c}") for c in active])
         if active:
-            offs = F.array(*[F.struct(*[F.lit(o[i]).alias(f"o{i}") for i in range(len(active))])
-                             for o in offsets])
-            probes = unresolved.select("*", F.explode(offs).alias("_o")).select(
-                "*", *[(F.floor(F.col(f"q_z_{c}") / F.lit(h)) + F.col(f"_o.o{i}"))
-                       .alias(f"cell_{c}") for i, c in enumerate(active)]).drop("_o")
+            # The 3^d neighbouring cells of each query: one step of -1, 0 or
+            # +1 per dimension.
+            probes = unresolved
+            for c in active:
+                probes = probes.withColumn(f"_step_{c}", F.explode(F.sequence(F.lit(-1), F.lit(1))))
+            probes = probes.select(
+                *unresolved.columns,
+                *[(F.floor(F.col(f"q_z_{c}") / F.lit(h)) + F.col(f"_step_{c}")).alias(f"cell_{c}")
+                  for c in active])
             cand = probes.join(data, [f"cell_{c}" for c in active])
         else:
             # Every feature is constant, so all outlets share one vector.
@@ -91,12 +94,17 @@ def knn_peers(features: DataFrame, settings: Settings = DEFAULTS,
         cand = (cand.withColumn("dist", dist("q_", ""))
                 .where(F.col("dist") <= F.lit(h))
                 .select(*[f"q_{c}" for c in cols], *cols, "cnt", "dist"))
-        cand = cand.checkpoint()
+        # A round's candidates are held in executor storage (recomputed from
+        # their short lineage if an executor is lost). The unresolved queries
+        # are checkpointed: each round's set is derived from the previous
+        # one, so without the cut the plan would double every round.
+        cand = cand.persist()
         qkeys = [f"q_{c}" for c in cols]
         tally = cand.groupBy(*qkeys).agg(F.sum("cnt").alias("within"))
         done = tally.where(F.col("within") >= need).select(*qkeys)
         found.append(cand.join(done, qkeys, "left_semi"))
         unresolved = unresolved.join(done, qkeys, "left_anti").checkpoint()
+        held.append(cand)
         if unresolved.isEmpty():
             break
         if h > 2 * diameter + 1.0:
@@ -118,9 +126,13 @@ def knn_peers(features: DataFrame, settings: Settings = DEFAULTS,
     peers = own.join(top, cols).where(F.col("peer_id") != F.col("outlet_id"))
     shift = F.when(F.col("self_rank").isNotNull() & (F.col("self_rank") < F.col("rank")),
                    F.lit(1)).otherwise(F.lit(0))
-    return (peers.withColumn("peer_rank", (F.col("rank") - shift).cast("int"))
-            .where(F.col("peer_rank") <= k)
-            .select("outlet_id", "peer_rank", "peer_id", F.col("dist").alias("distance")))
+    result = (peers.withColumn("peer_rank", (F.col("rank") - shift).cast("int"))
+              .where(F.col("peer_rank") <= k)
+              .select("outlet_id", "peer_rank", "peer_id", F.col("dist").alias("distance"))
+              .checkpoint())
+    for df in held:
+        df.unpersist()
+    return result
 
 
 def peer_ceiling(features: DataFrame, peers: DataFrame,

@@ -150,7 +150,7 @@ class DemandPlan:
 
     @cached_property
     def peers(self) -> DataFrame:
-        return peers.knn_peers(self.features, self.settings).checkpoint()
+        return peers.knn_peers(self.features, self.settings)
 
     @cached_property
     def ceiling(self) -> DataFrame:
