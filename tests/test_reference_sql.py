@@ -19,8 +19,19 @@ JOBS = {
     "coordinate_repair": jobs.repaired_coordinates,
     "coordinate_valid_box": jobs.valid_coordinates,
     "gps_audit": jobs.coordinate_audit,
+    "poi_extract": jobs.points_of_interest,
+    "outlet_utm_coordinates": jobs.projected_outlets,
+    "outlet_poi_pairs": jobs.poi_pairs,
+    "outlet_poi_counts": jobs.poi_counts_near_outlets,
+    "gold_master": jobs.outlet_master_table,
+    "primary_distributor": jobs.main_distributor,
+    "distributor_season_factor": jobs.distributor_factor,
 }
 
+# The SQL projects by a different series than the library; both agree to
+# well under a millimetre inside the zone.
+ABS_TOLERANCE = {"outlet_utm_coordinates": 1e-3, "outlet_poi_pairs": 1e-3}
+
 ORDERED = {"monthly_trend"}
 
 SQL = oracle_queries()
@@ -36,4 +47,5 @@ def test_query_matches_sql(spark, request, name, folder):
     path = request.getfixturevalue(folder)
     df = JOBS[name](spark, path)
     cols, expected = duckdb_result(path, SQL[name])
-    assert_same_rows(df.collect(), df.columns, expected, cols, ordered=name in ORDERED)
+    assert_same_rows(df.collect(), df.columns, expected, cols, ordered=name in ORDERED,
+                     abs_=ABS_TOLERANCE.get(name, 1e-6))
