@@ -9,8 +9,9 @@ shuffle, so a vector shared by a third of all outlets costs no more).
 The search is an exact grid search with growing radius. Each round keys the
 vectors by cells of side h, probes the 3^d cells around every unresolved
 query vector (which cover the ball of radius h), keeps candidates within h
-and resolves the queries that found at least k + 1 outlets there: their k + 1
-nearest outlets are certainly among those candidates. Unresolved queries go
+(plus a margin for distances tied to 9 decimals) and resolves the queries
+that found at least k + 1 outlets within h: their k + 1 nearest outlets, and
+every outlet tied with the last of them, are certainly among the candidates. Unresolved queries go
 to the next round with h doubled. No all-pairs product is formed; the work
 follows the density around each query, and rounds stop once every query is
 resolved (at the latest when h exceeds the data's diameter).
@@ -25,6 +26,10 @@ from pyspark.sql import functions as F
 
 from capsight.config import DEFAULTS, Settings
 
+# Distances equal to 9 decimals are ties; candidates reach this far past
+# the radius that resolves a query.
+TIE_EPS = 1e-8
+
 PEER_FEATURES = ("type_code", "size_code", "cooler_count",
                  "poi_restaurant_count", "poi_school_count")
 
@@ -74,7 +79,13 @@ def knn_peers(features: DataFrame, settings: Settings = DEFAULTS,
     held = []
     unresolved = queries
     while True:
-        cell = {c: F.floor(F.col(f"z_{c}") / F.lit(h)) for c in active}
+        # Candidates are kept up to a hair beyond h, so that every distance
+        # tied with the k+1-th to 9 decimals is present; cells are a little
+        # wider still, so rounding at a cell edge never hides a neighbour
+        # (integer features put many points exactly h apart).
+        reach = h + TIE_EPS
+        side = reach * (1.0 + 1e-6)
+        cell = {c: F.floor(F.col(f"z_{c}") / F.lit(side)) for c in active}
         data = vecs.select(*cols, "cnt", *[F.col(f"z_{c}") for c in active],
                            *[cell[c].alias(f"cell_{c}") for c in active])
         if active:
@@ -85,14 +96,14 @@ def knn_peers(features: DataFrame, settings: Settings = DEFAULTS,
                 probes = probes.withColumn(f"_step_{c}", F.explode(F.sequence(F.lit(-1), F.lit(1))))
             probes = probes.select(
                 *unresolved.columns,
-                *[(F.floor(F.col(f"q_z_{c}") / F.lit(h)) + F.col(f"_step_{c}")).alias(f"cell_{c}")
+                *[(F.floor(F.col(f"q_z_{c}") / F.lit(side)) + F.col(f"_step_{c}")).alias(f"cell_{c}")
                   for c in active])
             cand = probes.join(data, [f"cell_{c}" for c in active])
         else:
             # Every feature is constant, so all outlets share one vector.
             cand = unresolved.join(data, [F.col(f"q_{c}") == F.col(c) for c in cols])
         cand = (cand.withColumn("dist", dist("q_", ""))
-                .where(F.col("dist") <= F.lit(h))
+                .where(F.col("dist") <= F.lit(reach))
                 .select(*[f"q_{c}" for c in cols], *cols, "cnt", "dist"))
         # A round's candidates are held in executor storage (recomputed from
         # their short lineage if an executor is lost). The unresolved queries
@@ -100,7 +111,8 @@ def knn_peers(features: DataFrame, settings: Settings = DEFAULTS,
         # one, so without the cut the plan would double every round.
         cand = cand.persist()
         qkeys = [f"q_{c}" for c in cols]
-        tally = cand.groupBy(*qkeys).agg(F.sum("cnt").alias("within"))
+        tally = cand.groupBy(*qkeys).agg(
+            F.sum(F.when(F.col("dist") <= F.lit(h), F.col("cnt"))).alias("within"))
         done = tally.where(F.col("within") >= need).select(*qkeys)
         found.append(cand.join(done, qkeys, "left_semi"))
         unresolved = unresolved.join(done, qkeys, "left_anti").checkpoint()
