@@ -106,10 +106,13 @@ def _monthly(spark, series_by_outlet):
 
 
 def test_flatline_examples(spark):
+    # A step after a negative month is steady (signed denominator), so an
+    # all-negative series is flagged; one negative month alone is not enough.
     m = _monthly(spark, {1: [100, 104, 108, 112], 2: [100, 100, 200, 200, 200],
-                         3: [0, 0, 0, 0], 4: [-5, 50, 900, 3], 5: [10, 10, 10]})
+                         3: [0, 0, 0, 0], 4: [-5, -50, -900, -3], 5: [10, 10, 10],
+                         6: [-5, 50, 900, 3]})
     got = {r[0]: r[1] for r in series.flatline_flag(m).collect()}
-    assert got == {1: 1, 2: 0, 3: 1, 4: 1, 5: 0}
+    assert got == {1: 1, 2: 0, 3: 1, 4: 1, 5: 0, 6: 0}
 
 
 def test_round_number_examples(spark):
