@@ -49,3 +49,26 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
 def zero_if_null(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType))
                            for c in cols})
+
+
+# Largest row count of a table that a join broadcasts to every task. A
+# larger table is joined by a shuffle join instead (with adaptive skew
+# handling), so what is broadcast never grows with the data past this.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The small side of a join: materialised once in the shared checkpoint
+    folder, counted, and marked for broadcast only when it holds at most
+    ``max_rows`` rows.
+
+    Used for per-group tables joined back to their members (group keys such
+    as outlet type have few values, so a shuffle join on them would send a
+    whole large group to one task) and for label dictionaries. When the
+    count is over the limit the table comes back unmarked and the join
+    shuffles both sides on the key.
+    """
+    small = small.checkpoint()
+    if small.count() <= max_rows:
+        return F.broadcast(small)
+    return small

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from capsight.functions.columns import bounded_side
+
 
 def exact_percentiles(df: DataFrame, keys, value: str, qs, names=None,
                       accuracy: int = 10000) -> DataFrame:
@@ -60,7 +62,7 @@ def exact_percentiles(df: DataFrame, keys, value: str, qs, names=None,
             F.when(F.col("_v") < lo[j], F.lit(True))
              .when(F.col("_v") <= hi[j], F.lit(False)).alias("below"))
         for j in range(len(qs))])
-    tagged = (data.join(bounds, grouped)
+    tagged = (data.join(bounded_side(bounds), grouped)
               .select(*grouped, "n", "_v", F.explode(tags).alias("_t"))
               .where(F.col("_t.below").isNotNull())
               .select(*grouped, "n", F.col("_t.q").alias("_q"),

@@ -39,7 +39,8 @@ def spatial_clusters(valid: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         "outlet_id", "latitude", "longitude", number.cast("int").alias("spatial_cluster"))
     means = assigned.groupBy("spatial_cluster").agg(
         F.avg("latitude").alias("centroid_lat"), F.avg("longitude").alias("centroid_lon"))
-    return assigned.join(means, "spatial_cluster").select(
+    # One row per cluster: k rows at most, so broadcasting it is bounded.
+    return assigned.join(F.broadcast(means), "spatial_cluster").select(
         "outlet_id", "spatial_cluster", "centroid_lat", "centroid_lon")
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capsight.config import DEFAULTS, SIZE_CODES, Settings
+from capsight.functions.columns import bounded_side
 from capsight.operators.outlets import (coordinate_repair, current_registrations,
                                         normalize_categories)
-from capsight.operators.series import (distributor_season_factor, monthly_rollup,
-                                       outlet_series_features, primary_distributor)
+from capsight.operators.series import distributor_season_factor
 
 FEATURE_COLUMNS = [
     "outlet_id", "outlet_type", "outlet_size", "cooler_count", "latitude", "longitude",
@@ -41,18 +41,20 @@ def label_codes(df: DataFrame, col: str, code_col: str) -> DataFrame:
     category dictionary), never over the rows."""
     labels = df.select(col).distinct()
     codes = labels.withColumn(code_col, (F.dense_rank().over(Window.orderBy(col)) - 1).cast("int"))
-    return df.join(codes, col, "left")
+    return df.join(bounded_side(codes), col, "left")
 
 
-def feature_matrix(master: DataFrame, coords: DataFrame, lines: DataFrame,
-                   seasonality: DataFrame, poi_counts: DataFrame,
+def feature_matrix(master: DataFrame, coords: DataFrame, series: DataFrame,
+                   primary: DataFrame, seasonality: DataFrame, poi_counts: DataFrame,
                    settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per registered outlet. ``series`` is the per-outlet output of
+    :func:`outlet_series_features` and ``primary`` that of
+    :func:`primary_distributor`; both are one row per outlet, so the sale
+    lines are aggregated before they get here."""
     current = current_registrations(master)
     cats = normalize_categories(current.select("outlet_id", "outlet_type", "outlet_size",
                                                "cooler_count"))
     loc = coordinate_repair(master, coords, settings).select("outlet_id", "latitude", "longitude")
-    series = outlet_series_features(monthly_rollup(lines), settings)
-    primary = primary_distributor(lines)
     factors = distributor_season_factor(seasonality, settings).withColumnRenamed(
         "distributor_id", "primary_distributor")
     counts = poi_counts.select("outlet_id", *[f"poi_{t}_count" for t in settings.main_poi_types])
@@ -61,7 +63,7 @@ def feature_matrix(master: DataFrame, coords: DataFrame, lines: DataFrame,
           .join(series, "outlet_id", "left")
           .join(primary, "outlet_id", "left")
           .join(counts, "outlet_id", "left")
-          .join(factors, "primary_distributor", "left"))
+          .join(bounded_side(factors), "primary_distributor", "left"))
     df = df.withColumns({
         "outlet_type": F.coalesce(F.col("outlet_type"), F.lit("Unknown")),
         "outlet_size": F.coalesce(F.col("outlet_size"), F.lit("Unknown")),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capsight.config import DEFAULTS, Settings
+from capsight.functions.columns import bounded_side
 from capsight.functions.stats import exact_percentiles
 
 
@@ -45,6 +46,7 @@ def frontier_uplift(features: DataFrame, censor: DataFrame, frontier: DataFrame,
     return (features.select("outlet_id", "outlet_size", "outlet_type", "cooler_count",
                             "max_monthly_volume")
             .join(censor.select("outlet_id", "constraint_score"), "outlet_id")
-            .join(frontier.select("outlet_size", "outlet_type", "frontier", "max_coolers"),
+            .join(bounded_side(frontier.select("outlet_size", "outlet_type", "frontier",
+                                               "max_coolers")),
                   ["outlet_size", "outlet_type"], "left")
             .select("outlet_id", "frontier", F.greatest(moved, y).alias("frontier_uplift")))

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from capsight.config import DEFAULTS, Settings
 from capsight.operators.outlets import current_registrations
-from capsight.operators.series import outlet_totals
 from capsight.operators.spatial import poi_count_columns
 
 
@@ -25,10 +24,10 @@ def impute_by_type(df: DataFrame) -> DataFrame:
     return df.na.fill(0, numeric).na.fill("Unknown", text)
 
 
-def gold_master(master: DataFrame, lines: DataFrame, poi_counts: DataFrame,
+def gold_master(master: DataFrame, totals: DataFrame, poi_counts: DataFrame,
                 settings: Settings = DEFAULTS) -> DataFrame:
+    """``totals`` is the per-outlet output of :func:`outlet_totals`."""
     current = current_registrations(master)
-    totals = outlet_totals(lines, settings)
     counts = poi_counts.select("outlet_id", *poi_count_columns(settings))
     joined = (current.join(totals, "outlet_id", "left")
               .join(counts, "outlet_id", "left"))

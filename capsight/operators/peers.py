@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capsight.config import DEFAULTS, Settings
+from capsight.functions.columns import bounded_side
 
 # Distances equal to 9 decimals are ties; candidates reach this far past
 # the radius that resolves a query.
@@ -135,7 +136,10 @@ def knn_peers(features: DataFrame, settings: Settings = DEFAULTS,
 
     own = base.join(members.select("outlet_id", F.col("mrank").alias("self_rank")),
                     "outlet_id", "left")
-    peers = own.join(top, cols).where(F.col("peer_id") != F.col("outlet_id"))
+    # Keyed by feature vector, and one vector may be shared by a large share
+    # of all outlets: the top lists (need rows per distinct vector) are
+    # broadcast when their size allows.
+    peers = own.join(bounded_side(top), cols).where(F.col("peer_id") != F.col("outlet_id"))
     shift = F.when(F.col("self_rank").isNotNull() & (F.col("self_rank") < F.col("rank")),
                    F.lit(1)).otherwise(F.lit(0))
     result = (peers.withColumn("peer_rank", (F.col("rank") - shift).cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capsight.config import DEFAULTS, SIZE_ORDER, Settings
-from capsight.functions.columns import attach_scalars, round_half_even
+from capsight.functions.columns import attach_scalars, bounded_side, round_half_even
 from capsight.functions.stats import exact_percentiles
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
@@ -82,7 +82,7 @@ def box_stats(values: DataFrame, by: str, value: str) -> DataFrame:
     lo = F.col("q1") - F.lit(1.5) * iqr
     hi = F.col("q3") + F.lit(1.5) * iqr
     v = F.col(value)
-    j = data.join(q.withColumns({"_lo": lo, "_hi": hi}), by)
+    j = data.join(bounded_side(q.withColumns({"_lo": lo, "_hi": hi})), by)
     w = j.groupBy(by).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("whisker_high"),

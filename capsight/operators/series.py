@@ -16,6 +16,37 @@ from capsight.config import DEFAULTS, SEASON_SCORES, Settings
 from capsight.operators.quality import clean_lines
 
 
+def line_summary(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per (outlet_id, year, month, distributor_id) over the lines
+    that name an outlet: the partial sums that the outlet-month rollup, the
+    primary distributor and the clean-line totals are all built from.
+
+    A run that needs all three reads the sale lines once, through this
+    table; every later step works on a table bounded by outlets x months x
+    distributors per outlet. A line is clean when its volume is present and
+    not below the minimum (the quarantine rules for lines with an outlet).
+    """
+    vol = F.col("volume_liters")
+    clean = vol.isNotNull() & ~F.isnan(vol) & (vol >= F.lit(settings.min_volume))
+    return (lines.where(F.col("outlet_id").isNotNull())
+            .groupBy("outlet_id", "year", "month", "distributor_id")
+            .agg(F.sum(vol).alias("vol_sum"),
+                 F.sum("total_bill_value").alias("bill_sum"),
+                 F.count(vol).alias("vol_lines"),
+                 F.count(F.lit(1)).alias("all_lines"),
+                 F.sum(F.when(clean, vol)).alias("clean_vol_sum"),
+                 F.count_if(clean).alias("clean_lines")))
+
+
+def rollup_months(summary: DataFrame) -> DataFrame:
+    """The outlet-month rollup from a line summary (same rows as
+    :func:`monthly_rollup` over the lines)."""
+    return (summary.groupBy("outlet_id", "year", "month")
+            .agg(F.coalesce(F.sum("vol_sum"), F.lit(0.0)).alias("monthly_vol"),
+                 F.coalesce(F.sum("bill_sum"), F.lit(0.0)).alias("monthly_bill"),
+                 F.sum("vol_lines").alias("monthly_tx")))
+
+
 def monthly_rollup(lines: DataFrame) -> DataFrame:
     """One row per (outlet_id, year, month) over all lines with an outlet.
 
@@ -38,6 +69,19 @@ def outlet_totals(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
                  F.count(F.lit(1)).alias("transaction_count")))
 
 
+def totals_from_summary(summary: DataFrame) -> DataFrame:
+    """:func:`outlet_totals` from a line summary; outlets without a clean
+    line are absent, as they are from the clean lines."""
+    n = F.col("transaction_count")
+    return (summary.groupBy("outlet_id")
+            .agg(F.sum("clean_vol_sum").alias("total_historic_volume"),
+                 F.sum("clean_lines").alias("transaction_count"))
+            .where(n > 0)
+            .select("outlet_id", "total_historic_volume",
+                    (F.col("total_historic_volume") / n).alias("avg_transaction_size"),
+                    "transaction_count"))
+
+
 def monthly_trend(lines: DataFrame) -> DataFrame:
     """Total volume and distinct active outlets per 'YYYY-MM', in time order."""
     return (lines.groupBy("year", "month")
@@ -128,6 +172,17 @@ def primary_distributor(lines: DataFrame) -> DataFrame:
     smallest id in code-point order; null when every line lacks one."""
     counts = (lines.where(F.col("outlet_id").isNotNull())
               .groupBy("outlet_id", "distributor_id").agg(F.count(F.lit(1)).alias("_c")))
+    return _most_lines(counts)
+
+
+def primary_from_summary(summary: DataFrame) -> DataFrame:
+    """:func:`primary_distributor` from a line summary."""
+    counts = summary.groupBy("outlet_id", "distributor_id").agg(F.sum("all_lines").alias("_c"))
+    return _most_lines(counts)
+
+
+def _most_lines(counts: DataFrame) -> DataFrame:
+    """Per outlet, the distributor of the largest ``_c``, smallest id first."""
     best = counts.groupBy("outlet_id").agg(
         F.min(F.when(F.col("distributor_id").isNotNull(),
                      F.struct((-F.col("_c")).alias("nc"), F.col("distributor_id").alias("d"))))

@@ -70,9 +70,23 @@ class DemandPlan:
     def tagged(self) -> DataFrame:
         return quality.tag_failures(self.lines, self.settings.min_volume)
 
+    @cached_property
+    def line_sums(self) -> DataFrame:
+        """The one pass over the sale lines that every per-outlet aggregate
+        of the plan reads, checkpointed so it is not recomputed."""
+        return series.line_summary(self.lines, self.settings).checkpoint()
+
     @cached_property
     def monthly(self) -> DataFrame:
-        return series.monthly_rollup(self.lines)
+        return series.rollup_months(self.line_sums)
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        return series.totals_from_summary(self.line_sums)
+
+    @cached_property
+    def primary(self) -> DataFrame:
+        return series.primary_from_summary(self.line_sums)
 
     @cached_property
     def series_features(self) -> DataFrame:
@@ -105,7 +119,7 @@ class DemandPlan:
 
     @cached_property
     def gold(self) -> DataFrame:
-        return master.gold_master(self.master_raw, self.lines, self.poi_counts, self.settings)
+        return master.gold_master(self.master_raw, self.totals, self.poi_counts, self.settings)
 
     # grid ----------------------------------------------------------------
     @cached_property
@@ -140,8 +154,9 @@ class DemandPlan:
     # model inputs --------------------------------------------------------
     @cached_property
     def features(self) -> DataFrame:
-        fm = features.feature_matrix(self.master_raw, self.coords, self.lines, self.seasonality,
-                                     self.poi_counts, self.settings)
+        fm = features.feature_matrix(self.master_raw, self.coords, self.series_features,
+                                     self.primary, self.seasonality, self.poi_counts,
+                                     self.settings)
         return fm.checkpoint()
 
     @cached_property

@@ -145,7 +145,7 @@ def clean_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return series.outlet_totals(_plan(spark, source_dir).lines)
+    return _plan(spark, source_dir).totals
 
 
 def outlet_months(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,7 +178,7 @@ def target_month_factor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def main_distributor(spark: SparkSession, source_dir: str) -> DataFrame:
-    return series.primary_distributor(_plan(spark, source_dir).lines)
+    return _plan(spark, source_dir).primary
 
 
 def distributor_factor(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from capsight.config import DEFAULTS, Settings
 from capsight.operators import master as master_ops
 from capsight.operators import model as model_ops
-from capsight.operators import quality
+from capsight.operators import quality, series
 from capsight.plans.demand import DemandPlan
 from capsight.schemas import SOURCE_NAMES
 from capsight.session import join, path_exists
@@ -97,7 +97,8 @@ def medallion_refresh(spark: SparkSession, source_dir: str, root: str,
     run.step("gold", "points_of_interest", lambda p: _write(plan.pois, p))
     run.step("gold", "spatial_features", lambda p: _write(plan.poi_counts, p))
     clean_lines = spark.read.parquet(silver_clean)
-    gold = master_ops.gold_master(plan.master_raw, clean_lines, plan.poi_counts, settings)
+    gold = master_ops.gold_master(plan.master_raw, series.outlet_totals(clean_lines, settings),
+                                  plan.poi_counts, settings)
 
     def master_step(p: str) -> int:
         dups = master_ops.duplicate_ids(gold).count()
