@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +59,9 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def bounded_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The small side of a join: materialised once in the shared checkpoint
-    folder, counted, and marked for broadcast only when it holds at most
-    ``max_rows`` rows.
+    """The small side of a join: held in executor storage (recomputed from
+    its lineage if an executor is lost), counted, and marked for broadcast
+    only when it holds at most ``max_rows`` rows.
 
     Used for per-group tables joined back to their members (group keys such
     as outlet type have few values, so a shuffle join on them would send a
@@ -68,7 +69,21 @@ def bounded_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     count is over the limit the table comes back unmarked and the join
     shuffles both sides on the key.
     """
-    small = small.checkpoint()
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared checkpoint folder, its plan run once.
+
+    A checkpoint of an unpersisted plan runs it twice (once to count, once
+    to write the files), so the rows are held in executor storage while the
+    files are written and released afterwards. Later steps read the files,
+    which survive the loss of any executor.
+    """
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.checkpoint()
+    held.unpersist()
+    return out

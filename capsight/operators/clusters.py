@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capsight.config import DEFAULTS, Settings
+from capsight.functions.columns import cut_lineage
 from capsight.functions.stats import exact_percentiles
 
 
@@ -18,8 +19,9 @@ def spatial_clusters(valid: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     Each fit runs to convergence so each centroid is the mean of its members.
     The centroid columns are those member means.
     """
-    points = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features") \
-        .transform(valid.select("outlet_id", "latitude", "longitude")).checkpoint()
+    points = cut_lineage(
+        VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features")
+        .transform(valid.select("outlet_id", "latitude", "longitude")))
     best = None
     for i in range(settings.restarts):
         km = KMeans(k=settings.clusters, seed=settings.seed + i, maxIter=300, tol=0.0,

@@ -35,13 +35,15 @@ def size_code(col) -> F.Column:
     return expr.otherwise(F.lit(0)).cast("int")
 
 
-def label_codes(df: DataFrame, col: str, code_col: str) -> DataFrame:
-    """Zero-based rank of each value among the distinct values of the column,
-    in code-point order. The ranking runs over the distinct labels only (a
-    category dictionary), never over the rows."""
-    labels = df.select(col).distinct()
-    codes = labels.withColumn(code_col, (F.dense_rank().over(Window.orderBy(col)) - 1).cast("int"))
-    return df.join(bounded_side(codes), col, "left")
+def label_codes(labels: DataFrame, col: str, code_col: str) -> DataFrame:
+    """A category dictionary: each distinct value of ``col`` in ``labels``
+    with its zero-based rank in code-point order. The ranking runs over the
+    distinct labels only, never over the rows; the dictionary is held and
+    broadcast when its size allows (see :func:`bounded_side`)."""
+    distinct = labels.select(col).distinct()
+    codes = distinct.withColumn(code_col,
+                                (F.dense_rank().over(Window.orderBy(col)) - 1).cast("int"))
+    return bounded_side(codes)
 
 
 def feature_matrix(master: DataFrame, coords: DataFrame, series: DataFrame,
@@ -77,8 +79,14 @@ def feature_matrix(master: DataFrame, coords: DataFrame, series: DataFrame,
                *[f"poi_{t}_count" for t in settings.main_poi_types]]
     df = df.na.fill(0, numeric)
     df = df.withColumn("size_code", size_code(F.col("outlet_size")))
-    df = label_codes(df, "outlet_type", "type_code")
-    df = label_codes(df, "primary_distributor", "distributor_code")
+    # The labels of both dictionaries come from the registrations and the
+    # primary distributors alone, the two small tables they are read from.
+    labels = cats.join(primary, "outlet_id", "left").select(
+        F.coalesce(F.col("outlet_type"), F.lit("Unknown")).alias("outlet_type"),
+        F.coalesce(F.col("primary_distributor"), F.lit("Unknown")).alias("primary_distributor"))
+    df = (df.join(label_codes(labels, "outlet_type", "type_code"), "outlet_type", "left")
+          .join(label_codes(labels, "primary_distributor", "distributor_code"),
+                "primary_distributor", "left"))
     return df.select(*FEATURE_COLUMNS)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capsight.config import DEFAULTS, Settings
-from capsight.functions.columns import round_half_even
+from capsight.functions.columns import cut_lineage, round_half_even
 
 BASE_FEATURES = ["cooler_count", "n_active_months", "volume_cv", "type_code", "size_code",
                  "distributor_code", "latitude", "longitude",
@@ -69,7 +69,7 @@ def fit_regression(table: DataFrame, cols: list, settings: Settings = DEFAULTS
     # is the fixed cost of every tree: size partitions by the row count
     # rather than by the input's file layout.
     parts = max(1, math.ceil(n / settings.rows_per_fit_partition))
-    rows = rows.repartition(parts).checkpoint()
+    rows = cut_lineage(rows.repartition(parts))
     gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="squared",
                        maxIter=settings.trees, maxDepth=settings.depth,
                        stepSize=settings.learning_rate / 2.0,

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capsight.config import DEFAULTS, Settings
-from capsight.functions.columns import bounded_side
+from capsight.functions.columns import bounded_side, cut_lineage
 
 # Distances equal to 9 decimals are ties; candidates reach this far past
 # the radius that resolves a query.
@@ -58,7 +58,7 @@ def knn_peers(features: DataFrame, settings: Settings = DEFAULTS,
     # Distinct vectors with their outlet counts and standardised coordinates.
     vecs = base.groupBy(*cols).agg(F.count(F.lit(1)).alias("cnt")) \
         .withColumns({f"z_{c}": zs[c] for c in active})
-    vecs = vecs.checkpoint()
+    vecs = cut_lineage(vecs)
 
     # The need smallest ids of every vector, with their rank inside it.
     by_vec = Window.partitionBy(*cols).orderBy("outlet_id")
@@ -116,7 +116,7 @@ def knn_peers(features: DataFrame, settings: Settings = DEFAULTS,
             F.sum(F.when(F.col("dist") <= F.lit(h), F.col("cnt"))).alias("within"))
         done = tally.where(F.col("within") >= need).select(*qkeys)
         found.append(cand.join(done, qkeys, "left_semi"))
-        unresolved = unresolved.join(done, qkeys, "left_anti").checkpoint()
+        unresolved = cut_lineage(unresolved.join(done, qkeys, "left_anti"))
         held.append(cand)
         if unresolved.isEmpty():
             break
@@ -142,10 +142,10 @@ def knn_peers(features: DataFrame, settings: Settings = DEFAULTS,
     peers = own.join(bounded_side(top), cols).where(F.col("peer_id") != F.col("outlet_id"))
     shift = F.when(F.col("self_rank").isNotNull() & (F.col("self_rank") < F.col("rank")),
                    F.lit(1)).otherwise(F.lit(0))
-    result = (peers.withColumn("peer_rank", (F.col("rank") - shift).cast("int"))
-              .where(F.col("peer_rank") <= k)
-              .select("outlet_id", "peer_rank", "peer_id", F.col("dist").alias("distance"))
-              .checkpoint())
+    result = cut_lineage(
+        peers.withColumn("peer_rank", (F.col("rank") - shift).cast("int"))
+        .where(F.col("peer_rank") <= k)
+        .select("outlet_id", "peer_rank", "peer_id", F.col("dist").alias("distance")))
     for df in held:
         df.unpersist()
     return result

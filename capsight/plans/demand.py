@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from capsight.config import DEFAULTS, Settings
+from capsight.functions.columns import cut_lineage
 from capsight.operators import (clusters, features, frontier, grid, master, model, outlets,
                                 peers, quality, series, spatial)
 from capsight.schemas import SOURCE_NAMES
@@ -73,8 +75,11 @@ class DemandPlan:
     @cached_property
     def line_sums(self) -> DataFrame:
         """The one pass over the sale lines that every per-outlet aggregate
-        of the plan reads, checkpointed so it is not recomputed."""
-        return series.line_summary(self.lines, self.settings).checkpoint()
+        of the plan reads. It is held in executor storage by the first step
+        that computes it; a block lost with an executor is recomputed from
+        the lines, and the feature matrix built on it is checkpointed."""
+        return series.line_summary(self.lines, self.settings).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -157,7 +162,7 @@ class DemandPlan:
         fm = features.feature_matrix(self.master_raw, self.coords, self.series_features,
                                      self.primary, self.seasonality, self.poi_counts,
                                      self.settings)
-        return fm.checkpoint()
+        return cut_lineage(fm)
 
     @cached_property
     def censor(self) -> DataFrame:
@@ -189,7 +194,7 @@ class DemandPlan:
             return cached
         table, cols = model.model_table(self.features, self.censor,
                                         self.grid_features if self.use_grid else None)
-        fit = model.fit_regression(table.checkpoint(), cols, self.settings)
+        fit = model.fit_regression(cut_lineage(table), cols, self.settings)
         _FITS.clear()
         _FITS[key] = fit
         return fit
@@ -202,7 +207,7 @@ class DemandPlan:
     def forecast(self) -> DataFrame:
         est = model.blend_estimate(self.features, self.regression, self.uplift, self.ceiling,
                                    self.settings)
-        return est.checkpoint()
+        return cut_lineage(est)
 
 
 # One fitted model per session and input, shared by the queries that read it.
