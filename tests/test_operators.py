@@ -223,3 +223,61 @@ def test_utm_projection_known_points(spark):
     assert 110000 < got[2]["x"] - 500000.0 < 111000
     # More than ten degrees from the meridian: no projection.
     assert got[3]["x"] is None and got[3]["y"] is None
+
+
+def _odd_lines(spark):
+    # Sale lines made up for the test: repeated lines, a hot outlet, null and
+    # NaN volumes, negative and zero volumes, missing outlets and distributors.
+    rng = random.Random(11)
+    rows = []
+    for i in range(3000):
+        oid = 1 if i % 3 == 0 else rng.randint(2, 40)
+        vol = rng.choice([10.0, 20.5, 0.0, -3.0, None, float("nan"), rng.random() * 100])
+        bill = rng.choice([None, 5.0, rng.random() * 500])
+        dist = rng.choice(["D1", "D2", "D10", None])
+        rows.append((oid, 2023 + i % 2, 1 + i % 12, dist, vol, bill))
+    rows += [(None, 2023, 1, "D1", 50.0, 1.0), (7, 2023, 3, "D2", 12.0, 2.0),
+             (7, 2023, 3, "D2", 12.0, 2.0)]
+    return spark.createDataFrame(
+        rows, "outlet_id bigint, year int, month int, distributor_id string, "
+              "volume_liters double, total_bill_value double")
+
+
+def _rows(df, key):
+    return sorted((tuple(r) for r in df.select(*key, *[c for c in df.columns if c not in key])
+                   .collect()), key=lambda t: tuple("" if v is None else str(v) for v in t))
+
+
+def _close(a, b):
+    assert len(a) == len(b)
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                assert (math.isnan(x) and math.isnan(y)) or x == pytest.approx(y, rel=1e-9, abs=1e-9)
+            else:
+                assert x == y
+
+
+def test_line_summary_gives_the_per_line_aggregates(spark):
+    lines = _odd_lines(spark)
+    summary = series.line_summary(lines)
+    _close(_rows(series.rollup_months(summary), ["outlet_id", "year", "month"]),
+           _rows(series.monthly_rollup(lines), ["outlet_id", "year", "month"]))
+    _close(_rows(series.totals_from_summary(summary), ["outlet_id"]),
+           _rows(series.outlet_totals(lines), ["outlet_id"]))
+    assert (_rows(series.primary_from_summary(summary), ["outlet_id"])
+            == _rows(series.primary_distributor(lines), ["outlet_id"]))
+
+
+def test_bounded_side_joins_the_same_either_side_of_its_limit(spark):
+    from capsight.functions.columns import bounded_side
+    members = spark.createDataFrame([(i, "hot" if i % 3 else f"g{i % 7}") for i in range(2000)],
+                                    "id bigint, g string")
+    groups = members.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    small = members.join(bounded_side(groups), "g")
+    large = members.join(bounded_side(groups, max_rows=1), "g")
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+    assert hinted(small) and not hinted(large)
+    assert _rows(small, ["id"]) == _rows(large, ["id"])
+    assert small.count() == 2000
