@@ -66,12 +66,15 @@ def bounded_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     Used for per-group tables joined back to their members (group keys such
     as outlet type have few values, so a shuffle join on them would send a
     whole large group to one task) and for label dictionaries. When the
-    count is over the limit the table comes back unmarked and the join
-    shuffles both sides on the key.
+    count is over the limit the table is released and comes back unmarked,
+    and the join shuffles both sides on the key.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
-        return F.broadcast(small)
+    held = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if held.count() <= max_rows:
+        return F.broadcast(held)
+    # Too large to broadcast, and too large to keep in storage for the
+    # rest of the session: the shuffle join recomputes it.
+    held.unpersist()
     return small
 
 
