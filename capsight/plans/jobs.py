@@ -144,12 +144,16 @@ def clean_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return _plan(spark, source_dir).categories
 
 
+# The three jobs below produce one per-outlet aggregate each, so they take a
+# single aggregation over the lines; a plan that needs all three (the master,
+# the feature matrix) builds them from one shared line summary instead.
+
 def clean_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _plan(spark, source_dir).totals
+    return series.outlet_totals(_plan(spark, source_dir).lines)
 
 
 def outlet_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _plan(spark, source_dir).monthly
+    return series.monthly_rollup(_plan(spark, source_dir).lines)
 
 
 def sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,7 +182,7 @@ def target_month_factor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def main_distributor(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _plan(spark, source_dir).primary
+    return series.primary_distributor(_plan(spark, source_dir).lines)
 
 
 def distributor_factor(spark: SparkSession, source_dir: str) -> DataFrame:
