@@ -312,6 +312,15 @@ def numeric_summary(spark: SparkSession, source_dir: str) -> DataFrame:
                                      "outlet_coordinates": plan.coords})
 
 
+def pressure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of the demand pressure
+    and of its change from each cell's own demand, over the covered cells:
+    how strongly demand spreads into the coverage area around the outlets."""
+    pressure = _plan(spark, source_dir).pressure
+    return profile.describe_numeric(
+        {"demand_pressure": pressure.select("demand_pressure", "pressure_change")})
+
+
 def volume_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     plan = _plan(spark, source_dir)
     values = (plan.gold.select("outlet_id", "total_historic_volume")

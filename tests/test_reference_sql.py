@@ -53,6 +53,7 @@ JOBS = {
     "volume_histogram": jobs.volume_histogram,
     "box_stats": jobs.volume_by_type,
     "describe_numeric": jobs.numeric_summary,
+    "pressure_stats": jobs.pressure_summary,
     "correlation_matrix": jobs.master_correlations,
     "low_cardinality_profile": jobs.text_column_profile,
     "table_profile": jobs.source_profile,
