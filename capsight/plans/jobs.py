@@ -245,6 +245,14 @@ def forecast_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.uplift_diagnostics(plan.forecast, plan.features, plan.censor)
 
 
+def uplift_histogram(spark: SparkSession, source_dir: str, bins: int = 100) -> DataFrame:
+    """Equal-width histogram of the uplift ratio clipped to [0, 5], all bins
+    listed: how far estimates move above the average month, outlet by outlet."""
+    plan = _plan(spark, source_dir)
+    ratios = profile.uplift_diagnostics(plan.forecast, plan.features, plan.censor)
+    return profile.histogram(ratios, "uplift_clipped", bins)
+
+
 def forecast_by_size(spark: SparkSession, source_dir: str) -> DataFrame:
     plan = _plan(spark, source_dir)
     return profile.summary_by_size(plan.forecast, plan.features)

@@ -113,6 +113,26 @@ def test_uplift_diagnostics(spark, plan):
     assert all(0 <= r["uplift_clipped"] <= 5 for r in rows)
 
 
+def test_uplift_histogram_counts_every_outlet(spark, plan):
+    _, folder = plan
+    hist = jobs.uplift_histogram(spark, folder).collect()
+    ratios = [r["uplift_clipped"] for r in jobs.forecast_uplift(spark, folder).collect()]
+    ratios = [v for v in ratios if v is not None]
+    assert [r["bin"] for r in hist] == list(range(1, 101))
+    assert sum(r["outlets"] for r in hist) == len(ratios)
+    for a, b in zip(hist, hist[1:]):
+        assert a["upper"] == pytest.approx(b["lower"])
+    assert hist[0]["lower"] == pytest.approx(min(ratios))
+    assert hist[-1]["upper"] == pytest.approx(max(ratios))
+    assert all(0.0 <= v <= 5.0 for v in ratios)
+    # Brute force: each value lands in the bin its offset from the low edge names.
+    lo, width = hist[0]["lower"], hist[0]["upper"] - hist[0]["lower"]
+    expected = [0] * 100
+    for v in ratios:
+        expected[min(int(math.floor((v - lo) / width)) + 1, 100) - 1] += 1
+    assert [r["outlets"] for r in hist] == expected
+
+
 def test_estimate_stats_fixed_rows(spark, plan):
     p, folder = plan
     stats = {r["measure"]: r for r in jobs.forecast_stats(spark, folder).collect()}
