@@ -281,3 +281,19 @@ def test_bounded_side_joins_the_same_either_side_of_its_limit(spark):
     assert hinted(small) and not hinted(large)
     assert _rows(small, ["id"]) == _rows(large, ["id"])
     assert small.count() == 2000
+
+
+def test_line_summary_scan_reads_only_what_it_needs(spark, sf0001):
+    from capsight.plans.demand import DemandPlan
+    plan = DemandPlan(spark, sf0001)
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        series.line_summary(plan.lines).explain("formatted")
+    physical = out.getvalue()
+    assert ("ReadSchema: struct<outlet_id:bigint,year:int,month:int,distributor_id:string,"
+            "volume_liters:double,total_bill_value:double>") in physical
+    assert "IsNotNull(outlet_id)" in physical
+    # Partial aggregation runs before the shuffle.
+    assert "partial_sum" in physical
