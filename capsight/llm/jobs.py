@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from capsight.llm import ngram_join
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from capsight.llm import classifier, ngram_join, packing, phrase_index, quality, toxicity
+from capsight.session import run_folder
+
+#: A score from which a text counts as label 1.
+ACCEPTED = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +21,44 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents with at least 85 % of their 4-word shingles in common."""
     return ngram_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that stand in 10-word passages of the benchmark."""
+    found = phrase_index.contamination(_table(spark, folder, "documents"),
+                                       _table(spark, folder, "benchmark"),
+                                       run_folder(spark, "phrase-index"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def _id_remainder(n: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is held out."""
+    docs, held = _table(spark, folder, "documents"), _id_remainder(5) == 0
+    model = quality.quality_model(docs, _table(spark, folder, "labels"), ~held)
+    return _predicted(classifier.score_texts(docs, model), held)
+
+
+def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the labels is held out."""
+    docs, held = _table(spark, folder, "documents"), _id_remainder(4) == 2
+    model = toxicity.toxicity_model(docs, _table(spark, folder, "labels"), ~held)
+    return _predicted(classifier.score_texts(docs, model), held)
+
+
+def _predicted(scored: DataFrame, held: Column) -> DataFrame:
+    return scored.select("doc_id", held.alias("held_out"), "score",
+                         (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as tokens, packed into sequences of 4096. The tokenizer file
+    is read from the folder that TOKENIZER_DIR names."""
+    return packing.packed_documents(_table(spark, folder, "documents"),
+                                    os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
