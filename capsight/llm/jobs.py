@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capsight.llm import classifier, ngram_join, packing, phrase_index, quality, toxicity
+from capsight.llm import (classifier, licenses, ngram_join, packing, phrase_index, pseudonyms,
+                          quality, toxicity)
 from capsight.session import run_folder
 
 #: A score from which a text counts as label 1.
@@ -62,3 +63,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     is read from the folder that TOKENIZER_DIR names."""
     return packing.packed_documents(_table(spark, folder, "documents"),
                                     os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms. The key is
+    read from the setting ``spark.capsight.pseudonym.key``."""
+    return pseudonyms.pseudonymise(_table(spark, folder, "documents"), pseudonym_key(spark))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    return spark.conf.get("spark.capsight.pseudonym.key", "change-this-key")
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names or has the notice of."""
+    found = licenses.scan_licences(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", F.col("n_named").alias("n_base"), "first_word", "last_word",
+                        F.array_join("named", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
