@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capsight.llm import (classifier, licenses, ngram_join, packing, phrase_index, pseudonyms,
-                          quality, toxicity)
+from capsight.llm import (classifier, language_model, licenses, neighbours, ngram_join, packing,
+                          phrase_index, pseudonyms, quality, toxicity)
 from capsight.session import run_folder
 
 #: A score from which a text counts as label 1.
@@ -81,3 +81,13 @@ def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.col("n_named").alias("n_base"), "first_word", "last_word",
                         F.array_join("named", ",").alias("base_labels"),
                         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of every document under the word-pair counts of all documents."""
+    return language_model.score_texts(_table(spark, folder, "documents"))

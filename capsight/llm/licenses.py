@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from capsight.functions.columns import cut_lineage
+
 #: Phrases that name a licence, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by",
            "mit license": "mit"}
@@ -34,11 +36,12 @@ TEMPLATES = (
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("all-rights-reserved", "All rights reserved"),
 )
+#: Share of a template's distinct words that a matching line has.
+CONTAINMENT = 0.85
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -48,19 +51,46 @@ def text_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _BETWEEN), "")
 
 
-def named_licences(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_words, n_named, first_word, last_word, named): how often a
-    phrase of ``PHRASES`` stands in the text, where the first and the last one
-    start in words from 0 (null without any), and the distinct labels, sorted."""
+def _least(size: Column, containment: float) -> Column:
+    """Common words that a match needs of a template of ``size`` words."""
+    return F.ceil(size * F.lit(containment) - 1e-9)
+
+
+def _given(spark, templates) -> DataFrame:
+    return spark.createDataFrame([(i, *t) for i, t in enumerate(templates)],
+                                 "template int, label string, text string").select(
+        "template", "label", F.array_distinct(text_words(F.col("text"))).alias("wanted"))
+
+
+def possible_texts(docs: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
+    """(doc_id, n_words, seen, text): the only step that reads all texts.
+
+    ``seen`` has the words of templates and phrases that occur anywhere in the
+    text. The text is kept where they suffice for some template or phrase, as
+    they must if one of its lines matches, and is null elsewhere.
+    """
+    wanted = [(r.wanted, containment) for r in _given(docs.sparkSession, templates).collect()]
+    wanted += [(p.split(), 1.0) for p in PHRASES]
+    known = F.array(*map(F.lit, sorted({w for words, _ in wanted for w in words})))
+    enough = [F.size(F.array_intersect("seen", F.array(*map(F.lit, words))))
+              >= _least(F.lit(len(words)), share) for words, share in wanted]
+    some = enough[0]
+    for x in enough[1:]:
+        some = some | x
+    words = docs.select("doc_id", "text", text_words(F.col("text")).alias("words"))
+    seen = words.select("doc_id", "text", F.size("words").cast("long").alias("n_words"),
+                        F.array_intersect("words", known).alias("seen"))
+    return cut_lineage(seen.select("doc_id", "n_words", "seen", F.when(some, F.col("text")).alias("text")))
+
+
+def named_licences(texts: DataFrame) -> DataFrame:
+    """(doc_id, n_words, n_named, first_word, last_word, named) of
+    ``possible_texts``: how often a phrase of ``PHRASES`` stands in the text,
+    where the first and the last one start in words from 0 (null without any),
+    and the distinct labels, sorted."""
     some = "|".join(PHRASES)
-    row = docs.select("doc_id", text_words(F.col("text")).alias("words"))
-    # Only texts with a phrase are joined into one line and searched by place.
-    line = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
-    loose = some.replace(" ", _BETWEEN)
-    row = docs.select(
-        "doc_id", text_words(F.col("text")).alias("words"),
-        F.coalesce(F.lower("text").rlike(loose), F.lit(False)).alias("maybe")).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.when(F.col("maybe"), line).alias("line"))
+    line = F.when(F.col("text").isNotNull(), F.concat(
+        F.lit(" "), F.array_join(text_words(F.col("text")), " "), F.lit(" ")))
 
     def place(before: Column) -> Column:
         return F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit("")))
@@ -70,53 +100,49 @@ def named_licences(docs: DataFrame) -> DataFrame:
     labels = F.array_sort(F.array_distinct(F.array_compact(F.array(
         *(F.when(F.contains("line", F.lit(f" {p} ")), F.lit(label)) for p, label in PHRASES.items())))))
     found = F.col("n_named") > 0
-    return row.withColumn("n_named", F.coalesce(count, F.lit(0)).cast("long")).select(
+    return texts.select("doc_id", "n_words", line.alias("line")).withColumn(
+        "n_named", F.coalesce(count, F.lit(0)).cast("long")).select(
         "doc_id", "n_words", "n_named", F.when(found, place(first).cast("long")).alias("first_word"),
         F.when(found, place(last).cast("long")).alias("last_word"),
         F.when(found, labels).otherwise(F.array().cast("array<string>")).alias("named"))
 
 
-def notice_blocks(docs: DataFrame, templates=TEMPLATES, containment: float = 0.8) -> DataFrame:
-    """(doc_id, block, template, label, containment) of every line that has at
-    least that share of a template's distinct words. ``block`` counts lines from
-    0 and ``template`` the given templates, whose number is small."""
-    spark = docs.sparkSession
-    given = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)],
-                                  "template int, label string, text string").select(
-        "template", "label", F.array_distinct(text_words(F.col("text"))).alias("words"))
-    least = F.ceil(F.size("words") * F.lit(containment) - 1e-9)
-    known = F.array(*map(F.lit, sorted({w for r in given.select("words").collect() for w in r.words})))
-    shortest = given.agg(F.min(least)).first()[0]
-    # Only words that some template has can be common words.
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("block", "text")).select(
-        "doc_id", "block", F.array_intersect(text_words(F.col("text")), known).alias("words"))
-    often = lines.select(F.explode("words").alias("word")).groupBy("word").count()
+def notice_blocks(texts: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
+    """(doc_id, block, template, label, containment) of every line in
+    ``possible_texts`` that has at least that share of a template's distinct
+    words. ``block`` counts lines from 0 and ``template`` the given templates,
+    whose number is small. The order of words is by the documents that have
+    them, over all documents."""
+    given = _given(texts.sparkSession, templates)
+    often = texts.select(F.explode("seen").alias("word")).groupBy("word").count()
     order = Window.partitionBy("template").orderBy(F.coalesce("count", F.lit(0)), "word")
-    ranked = given.select("template", "label", F.size("words").alias("size"), least.alias("least"),
-                          "words", F.explode("words").alias("word")).join(F.broadcast(often), "word", "left")
-    prefix = ranked.withColumn("rank", F.row_number().over(order)).where(
-        "rank <= size - least + 1").drop("count")
-    word = lines.where(F.size("words") >= shortest).select("doc_id", "block", "words",
-                                                           F.explode("words").alias("word"))
-    near = word.join(F.broadcast(prefix.withColumnRenamed("words", "wanted")), "word").where(
+    ranked = given.select("*", F.size("wanted").alias("size"), F.explode("wanted").alias("word")).join(
+        F.broadcast(often), "word", "left")  # at most the words of all templates
+    prefix = ranked.withColumn("least", _least(F.col("size"), containment)).withColumn(
+        "rank", F.row_number().over(order)).where("rank <= size - least + 1").drop("count")
+    lines = texts.where("text is not null").select(
+        "doc_id", "seen", F.posexplode(F.split("text", "\n")).alias("block", "line")).select(
+        "doc_id", "block", F.array_intersect(text_words(F.col("line")), F.col("seen")).alias("words"))
+    near = lines.select("*", F.explode("words").alias("word")).join(F.broadcast(prefix), "word").where(
         F.size("words") >= F.col("least"))
     # The first common word in the global order is the one of least rank; from
-    # there on, template and block must both have enough words left.
+    # there on, the template must still have enough words.
     first = near.groupBy("doc_id", "block", "template").agg(
         F.min("rank").alias("rank"), *(F.any_value(c).alias(c) for c in (
             "label", "size", "least", "words", "wanted"))).where("size - rank + 1 >= least")
-    share = F.size(F.array_intersect("words", "wanted")) / F.col("size")
-    return first.where(F.size(F.array_intersect("words", "wanted")) >= F.col("least")).select(
-        "doc_id", "block", "template", "label", share.alias("containment"))
+    common = F.size(F.array_intersect("words", "wanted"))
+    return first.where(common >= F.col("least")).select(
+        "doc_id", "block", "template", "label", (common / F.col("size")).alias("containment"))
 
 
-def scan_licences(docs: DataFrame, containment: float = 0.8) -> DataFrame:
+def scan_licences(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """Per document: what ``named_licences`` returns, all ``labels`` (named or
     by a notice; distinct and sorted) and ``score``, 1 for a named licence and
     else the highest containment of a notice, 0 without any. Null texts have no
     words."""
-    notices = notice_blocks(docs, containment=containment).groupBy("doc_id").agg(
+    texts = possible_texts(docs, containment=containment)
+    notices = notice_blocks(texts, containment=containment).groupBy("doc_id").agg(
         F.collect_set("label").alias("noticed"), F.max("containment").alias("most"))
-    return named_licences(docs).join(notices, "doc_id", "left").withColumns({
+    return named_licences(texts).join(notices, "doc_id", "left").withColumns({
         "labels": F.array_sort(F.array_union("named", F.coalesce("noticed", F.array().cast("array<string>")))),
         "score": F.when(F.col("n_named") > 0, 1.0).otherwise(F.coalesce("most", F.lit(0.0)))}).drop("noticed", "most")
