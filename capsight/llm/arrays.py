@@ -1,7 +1,7 @@
 """Vectorised text helpers for Arrow batches inside Spark tasks.
 
-Texts arrive as Arrow columns and are handled as byte arrays, a few
-megabytes at a time, so a task's memory does not depend on the batch size.
+Texts arrive as Arrow columns and are handled as byte arrays, a small slice at
+a time, so a task's memory does not depend on the batch size.
 Words and shingles are 64-bit hashes; equal hashes stand for equal words.
 """
 
@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 _RNG = np.random.Generator(np.random.PCG64(20240229))
 _LETTER = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of text handled at once: few enough for the arrays to stay in cache.
+SLICE = 1 << 18
 
 
 def _fold_table(separators: bytes) -> np.ndarray:
@@ -53,7 +55,7 @@ def _powers(n: int) -> np.ndarray:
 
 
 def text_slices(column: pa.Array | pa.ChunkedArray,
-                limit: int = 4 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+                limit: int = SLICE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive whole texts of about ``limit`` bytes together.
 
     Yields (row of the first text, bytes, offsets into the bytes). A longer

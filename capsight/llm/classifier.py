@@ -134,3 +134,16 @@ def score_texts(docs: DataFrame, model: LinearModel) -> DataFrame:
                 [batch.column("doc_id"), pa.array(np.concatenate(out) if out else np.empty(0))],
                 ["doc_id", "score"])
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+
+
+def keep_accepted(docs: DataFrame, model: LinearModel, least: float) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores ``least`` or
+    more. Texts are scored where they lie, without a join."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def accepted(texts: pa.Array) -> pa.Array:
+        model = shared.value
+        out = [model.scores(text_sums(ends, model.weights[f])) >= least
+               for _, ends, f in text_features(texts)]
+        return pa.array(np.concatenate(out) if out else np.empty(0, bool))
+    return docs.where(F.arrow_udf(accepted, "boolean")(F.col("text")))

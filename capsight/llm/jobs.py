@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capsight.llm import (classifier, language_model, licenses, neighbours, ngram_join, packing,
-                          phrase_index, pseudonyms, quality, toxicity)
+                          phrase_index, pseudonyms, quality, repeats, toxicity)
 from capsight.session import run_folder
 
 #: A score from which a text counts as label 1.
@@ -58,11 +58,14 @@ def _predicted(scored: DataFrame, held: Column) -> DataFrame:
                          (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
 
 
+def tokenizer_file() -> str:
+    """The tokenizer in the folder that the variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents as tokens, packed into sequences of 4096. The tokenizer file
-    is read from the folder that TOKENIZER_DIR names."""
-    return packing.packed_documents(_table(spark, folder, "documents"),
-                                    os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Documents as tokens, packed into sequences of 4096."""
+    return packing.packed_documents(_table(spark, folder, "documents"), tokenizer_file())
 
 
 def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +94,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score of every document under the word-pair counts of all documents."""
     return language_model.score_texts(_table(spark, folder, "documents"))
+
+
+def first_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one."""
+    kept = repeats.without_repeats(_table(spark, folder, "documents"))
+    width = F.transform("removed", lambda r: (r["end"] - r["start"]).cast("long"))
+    return kept.select("doc_id", "n_bytes",
+                       F.aggregate(width, F.lit(0).cast("long"), lambda a, x: a + x).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

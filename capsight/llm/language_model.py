@@ -91,7 +91,7 @@ def vocabulary(docs: DataFrame) -> Vocabulary:
 def _pairs(batch: pa.RecordBatch, words: Vocabulary):
     """Per slice of texts: first row, word numbers, the text of each word, and
     the places of words that follow another one in their text."""
-    for row, data, offsets in text_slices(batch.column("text")):
+    for row, data, offsets in text_slices(batch.column("text"), 2 << 20):
         found = split_words(data, offsets, PLAIN_WORDS)
         follows = np.ones(len(found.hashes), bool)
         follows[found.bounds[:-1][np.diff(found.bounds) > 0]] = False

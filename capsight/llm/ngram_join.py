@@ -65,16 +65,18 @@ def _shared(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     def send(batches):
         for batch in batches:
-            seen = set()
+            seen, parts = set(), []
             for _, text, value, size, ids in _sets(batch.column("text"), n):
                 fresh = np.zeros(len(ids), bool)
                 fresh[np.unique(ids, return_index=True)[1]] = True
                 fresh &= np.array([i not in seen for i in ids.tolist()], bool)
                 seen.update(ids.tolist())
                 use = fresh[text]
-                text, value = text[use], value[use]
-                yield pack(value, buckets, shingle=value, set_id=ids[text],
-                           size=size[text].astype(np.int32))
+                text = text[use]
+                parts.append((value[use], ids[text], size[text].astype(np.int32)))
+            if parts:
+                value, ids, size = map(np.concatenate, zip(*parts))
+                yield pack(value, buckets, shingle=value, set_id=ids, size=size)
 
     def meet(table: pa.Table) -> pa.Table:
         value = unpack(table, "shingle", np.uint64)

@@ -100,7 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: in
             _LOADED[tokenizer] = WordIds(tokenizer)
         for batch in batches:
             own = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for row, data, offsets in text_slices(batch.column("text")):
+            for row, data, offsets in text_slices(batch.column("text"), 4 << 20):
                 ids, ends = _LOADED[tokenizer].texts(data, offsets)
                 ids = np.insert(ids, ends, np.uint32(end_id)).astype("<u4")
                 size = np.diff(ends, prepend=0) + 1
