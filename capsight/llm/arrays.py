@@ -25,6 +25,7 @@ def _fold_table(separators: bytes) -> np.ndarray:
     """Byte map: separators to 0, A-Z to a-z, every other byte to itself."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
+    table[0] = 255  # a byte that UTF-8 text never has
     table[list(separators)] = 0
     return table
 

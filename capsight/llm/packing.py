@@ -23,6 +23,7 @@ GROUP = 20_000
 #: Words a task remembers the ids of; beyond, it forgets all and starts anew.
 REMEMBERED = 3_000_000
 _EXACT = np.arange(256, dtype=np.uint8)
+_EXACT[0] = 255
 _EXACT[list(WHITE)] = 0
 _MARK = "\x01"
 
