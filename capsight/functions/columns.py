@@ -59,23 +59,18 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def bounded_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The small side of a join: held in executor storage (recomputed from
-    its lineage if an executor is lost), counted, and marked for broadcast
-    only when it holds at most ``max_rows`` rows.
+    """The small side of a join: checkpointed, counted, and marked for
+    broadcast only when it holds at most ``max_rows`` rows.
 
     Used for per-group tables joined back to their members (group keys such
     as outlet type have few values, so a shuffle join on them would send a
     whole large group to one task) and for label dictionaries. When the
-    count is over the limit the table is released and comes back unmarked,
-    and the join shuffles both sides on the key.
+    count is over the limit the table comes back unmarked, and the join
+    shuffles both sides on the key. Nothing stays in storage under the plan of
+    ``small``, so a later read of changed sources never meets old rows.
     """
-    held = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if held.count() <= max_rows:
-        return F.broadcast(held)
-    # Too large to broadcast, and too large to keep in storage for the
-    # rest of the session: the shuffle join recomputes it.
-    held.unpersist()
-    return small
+    held = cut_lineage(small)
+    return F.broadcast(held) if held.count() <= max_rows else held
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ WITH monthly AS (
            stddev_samp(v) / (avg(v) + 1e-8) AS volume_cv,
            CAST(max(CASE WHEN run >= 3 THEN 1 ELSE 0 END) AS INTEGER) AS flatline_flag,
            CAST(CASE WHEN count(*) >= 3
-                          AND count(*) FILTER (WHERE v > 0 AND v % 10 = 0) / count(*) > 0.6
+                          AND count(*) FILTER (WHERE v > 0 AND round(v, 6) % 10 = 0) / count(*) > 0.6
                      THEN 1 ELSE 0 END AS INTEGER) AS round_number_flag,
            avg(v) FILTER (WHERE month = 1) AS t
     FROM runs

@@ -12,21 +12,25 @@ from capsight.functions.columns import cut_lineage
 from capsight.functions.stats import exact_percentiles
 
 
-def spatial_clusters(valid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def spatial_clusters(valid: DataFrame, settings: Settings = DEFAULTS,
+                     max_rounds: int = 10_000) -> DataFrame:
     """Best of ``restarts`` k-means fits (lowest within-cluster squared
     distance); clusters numbered by centroid latitude, then longitude.
 
-    Each fit runs to convergence so each centroid is the mean of its members.
-    The centroid columns are those member means.
+    Each fit runs until no outlet changes its cluster, so each centroid is the
+    mean of its members; one that ``max_rounds`` rounds do not settle raises an
+    error. The centroid columns are those member means.
     """
     points = cut_lineage(
         VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features")
         .transform(valid.select("outlet_id", "latitude", "longitude")))
     best = None
     for i in range(settings.restarts):
-        km = KMeans(k=settings.clusters, seed=settings.seed + i, maxIter=300, tol=0.0,
+        km = KMeans(k=settings.clusters, seed=settings.seed + i, maxIter=max_rounds, tol=0.0,
                     featuresCol="features", predictionCol="raw_cluster")
         model = km.fit(points)
+        if model.summary.numIter >= max_rounds:
+            raise RuntimeError(f"outlet clusters still change after {max_rounds} rounds")
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)

@@ -53,7 +53,8 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def describe_numeric(tables: dict[str, DataFrame], columns: dict | None = None) -> DataFrame:
-    """n, mean, sample deviation, min, quartiles and max per numeric column."""
+    """n, mean, sample deviation, min, quartiles and max per numeric column; a
+    column without values has n = 0 and nulls."""
     longs = []
     for name, df in tables.items():
         cols = (columns or {}).get(name) or numeric_columns(df)
@@ -61,10 +62,9 @@ def describe_numeric(tables: dict[str, DataFrame], columns: dict | None = None)
     data = longs[0]
     for p in longs[1:]:
         data = data.unionByName(p)
-    data = data.where(F.col("value").isNotNull())
     keys = ["table_name", "column_name"]
     moments = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
+        F.count("value").alias("n"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
         F.max("value").alias("max"))
     quart = exact_percentiles(data, keys, "value", [0.25, 0.5, 0.75],

@@ -120,7 +120,7 @@ def outlet_series_features(monthly: DataFrame, settings: Settings = DEFAULTS) ->
         F.avg("monthly_tx").alias("avg_monthly_tx"),
         F.count(F.lit(1)).alias("n_active_months"),
         F.max("_flat_end").alias("flatline_flag"),
-        F.count_if((v > 0) & (v % 10 == 0)).alias("_round_months"),
+        F.count_if((v > 0) & (F.round(v, 6) % 10 == 0)).alias("_round_months"),
         F.avg(F.when(F.col("month") == m, v)).alias("_t"),
     )
     t, a = F.col("_t"), F.col("avg_monthly_volume")

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from capsight.config import DEFAULTS, Settings
@@ -20,7 +19,7 @@ from capsight.functions.columns import cut_lineage
 from capsight.operators import (clusters, features, frontier, grid, master, model, outlets,
                                 peers, quality, series, spatial)
 from capsight.schemas import SOURCE_NAMES
-from capsight.session import shared_root
+from capsight.session import content_stamp, shared_root
 from capsight.sources.poi import poi_extract
 from capsight.sources.tables import read_source
 
@@ -32,12 +31,14 @@ class DemandPlan:
         self.source_dir = source_dir
         self.settings = settings
         self.use_grid = use_grid
+        self.pinned: tuple[int, ...] = ()
         shared_root(spark)
 
     def use(self, name: str, df: DataFrame) -> "DemandPlan":
         """Pins a derived table to a given DataFrame, e.g. one read back from
         storage, so later steps build on it instead of recomputing it."""
         self.__dict__[name] = df
+        self.pinned += (id(df),)
         return self
 
     # sources -------------------------------------------------------------
@@ -75,11 +76,10 @@ class DemandPlan:
     @cached_property
     def line_sums(self) -> DataFrame:
         """The one pass over the sale lines that every per-outlet aggregate
-        of the plan reads. It is held in executor storage by the first step
-        that computes it; a block lost with an executor is recomputed from
-        the lines, and the feature matrix built on it is checkpointed."""
-        return series.line_summary(self.lines, self.settings).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        of the plan reads, checkpointed by the first step that needs it. It is
+        not left in storage, where a later plan over changed lines would find
+        it."""
+        return cut_lineage(series.line_summary(self.lines, self.settings))
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -107,7 +107,7 @@ class DemandPlan:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return outlets.coordinate_valid_box(self.master_raw, self.coords, self.settings)
+        return cut_lineage(outlets.coordinate_valid_box(self.master_raw, self.coords, self.settings))
 
     # spatial -------------------------------------------------------------
     @cached_property
@@ -133,7 +133,7 @@ class DemandPlan:
 
     @cached_property
     def fields(self) -> DataFrame:
-        return grid.cell_fields(self.cells, self.gold)
+        return cut_lineage(grid.cell_fields(self.cells, self.gold))
 
     @cached_property
     def laplacian(self) -> DataFrame:
@@ -187,8 +187,8 @@ class DemandPlan:
     # model ---------------------------------------------------------------
     @cached_property
     def fit(self) -> model.FittedRegression:
-        key = (self.spark.sparkContext.applicationId, self.source_dir, self.settings,
-               self.use_grid)
+        key = (self.spark.sparkContext.applicationId, content_stamp(self.spark, self.source_dir),
+               self.settings, self.use_grid, self.pinned)
         cached = _FITS.get(key)
         if cached is not None:
             return cached
@@ -210,5 +210,5 @@ class DemandPlan:
         return cut_lineage(est)
 
 
-# One fitted model per session and input, shared by the queries that read it.
+# The last fitted model, shared by the queries that read the same source files.
 _FITS: dict = {}

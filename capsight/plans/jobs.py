@@ -10,22 +10,28 @@ root and return what they wrote.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capsight.config import DEFAULTS, Settings
 from capsight.operators import (clusters, features, grid, model, outlets, profile, quality,
                                 series, spatial)
+from capsight.operators.master import duplicate_ids
+from capsight.operators.model import fit_report
 from capsight.plans.demand import DemandPlan
 from capsight.plans.medallion import medallion_refresh
 from capsight.plans.report import eda_profile
-from capsight.session import join, run_folder
+from capsight.session import content_stamp, join, run_folder, shared_root
 from capsight.sources.export import export_predictions, validate_output
 from capsight.sources.ingest import bronze_ingest
 from capsight.sources.tables import write_layer
 from capsight.streaming import quarantine as squarantine
 from capsight.streaming import rollup as srollup
 
+log = logging.getLogger(__name__)
+
 
 def _plan(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DemandPlan:
     return DemandPlan(spark, source_dir, settings)
@@ -48,38 +54,59 @@ def quarantine_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     write_layer(clean, root, "silver", "transactions_clean")
     write_layer(rejected, root, "silver", "transactions_rejected", ["failure_reason"])
     quality.dq_metrics(tagged).withColumn("run_at", F.current_timestamp()) \
-        .write.mode("append").parquet(join(root, "silver", "dq_run_log"))
+        .write.mode("append").parquet(run_log(spark))
     return tagged
 
 
 def cleaning_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row of quality metrics; appended to a run log table as well."""
     m = quality.dq_metrics(_plan(spark, source_dir).tagged)
-    m.withColumn("run_at", F.current_timestamp()).write.mode("append") \
-        .parquet(join(run_folder(spark, "dq"), "dq_run_log"))
+    m.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(run_log(spark))
     return m
 
 
+def run_log(spark: SparkSession) -> str:
+    """The table to which every cleaning run adds its row of metrics."""
+    return join(shared_root(spark), "dq_run_log")
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a gold table for later jobs to read, and return the written rows."""
+    return spark.read.schema(df.schema).parquet(write_layer(df, run_folder(spark, name), "gold", name))
+
+
 def points_of_interest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _plan(spark, source_dir).pois
+    """Writes and returns the points-of-interest table."""
+    return _stored(spark, _plan(spark, source_dir).pois, "points_of_interest")
 
 
 def poi_counts_near_outlets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _plan(spark, source_dir).poi_counts
+    """Writes and returns the spatial features table."""
+    return _stored(spark, _plan(spark, source_dir).poi_counts, "spatial_features")
 
 
 def outlet_master_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _plan(spark, source_dir).gold
+    """Writes and returns the outlet master; duplicate ids are logged."""
+    gold = _stored(spark, _plan(spark, source_dir).gold, "master_training_data")
+    if twice := duplicate_ids(gold).count():
+        log.warning("the outlet master has %d duplicate outlet ids", twice)
+    return gold
 
 
 def grid_features_of_outlets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _plan(spark, source_dir).grid_features
+    """Writes the cell table and the outlet table, and returns the latter."""
+    plan = _plan(spark, source_dir)
+    _stored(spark, plan.fields, "grid_cells")
+    return _stored(spark, plan.grid_features, "outlet_grid_features")
 
 
 # forecast ------------------------------------------------------------------
 
 def january_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _plan(spark, source_dir).forecast
+    """Writes the predictions and the fit report, and returns the former."""
+    plan = _plan(spark, source_dir)
+    _stored(spark, fit_report(plan.fit), "fit_report")
+    return _stored(spark, plan.forecast, "predictions")
 
 
 def export_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,7 +120,10 @@ def export_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def layered_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return medallion_refresh(spark, source_dir, run_folder(spark, "medallion"))
+    """Refreshes all layers. The folder depends on the source files alone, so a
+    stopped run is resumed and changed sources start a new one."""
+    return medallion_refresh(spark, source_dir, join(
+        shared_root(spark), f"medallion-{content_stamp(spark, source_dir)}"))
 
 
 def exploratory_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,7 +220,8 @@ def distributor_factor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def modelling_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _plan(spark, source_dir).features
+    """Writes and returns the feature table that the model reads."""
+    return _stored(spark, _plan(spark, source_dir).features, "feature_matrix")
 
 
 def capped_threshold(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,6 +35,12 @@ def _done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, join(path, "_SUCCESS"))
 
 
+def _rows(spark: SparkSession, path: str) -> int:
+    """Rows of a written table, from the file footers. The schema is given, as a
+    partitioned table without rows has no file to infer it from."""
+    return spark.read.schema("counted int").parquet(path).count()
+
+
 class _Run:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -46,8 +52,7 @@ class _Run:
         path = join(self.root, layer, name)
         if not self.dirty and _done(self.spark, path):
             self.rows.append((layer, name, path, "skipped",
-                              self.spark.read.parquet(path).count()
-                              if not name.endswith(".csv") else None))
+                              None if name.endswith(".csv") else _rows(self.spark, path)))
             return path
         self.dirty = True
         rows = build(path)
@@ -60,8 +65,7 @@ def _write(df: DataFrame, path: str, partition_by=None) -> int:
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    # Parquet row counts come from file footers, so this does not rescan.
-    return df.sparkSession.read.parquet(path).count()
+    return _rows(df.sparkSession, path)
 
 
 def medallion_refresh(spark: SparkSession, source_dir: str, root: str,

@@ -7,7 +7,7 @@ import pytest
 
 from capsight.oracles import oracle_queries
 from capsight.plans import jobs
-from conftest import assert_same_rows, duckdb_result
+from result_rows import assert_same_rows, duckdb_result
 
 JOBS = {
     "silver_quarantine": jobs.quarantine_lines,
