@@ -142,6 +142,7 @@ def repeated_spans(texts: DataFrame, length: int = 50) -> DataFrame:
 
     def pieces(batches):
         for batch in batches:
+            batch = batch.filter(batch.column("anchor").is_valid())
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             wanted = batch.column("anchor").to_pylist()
             parts = []
@@ -183,7 +184,9 @@ def repeated_spans(texts: DataFrame, length: int = 50) -> DataFrame:
     known = texts.mapInArrow(anchors, packed_schema("anchor", "doc_id")).groupBy("bucket").applyInArrow(
         shared, packed_schema("doc_id", "anchor"))
     marked = texts.join(_per_document(known, "anchor", np.uint64).hint("shuffle_hash"), "doc_id", "left")
-    found = marked.where("anchor is not null").mapInArrow(pieces, packed_schema(*names)).groupBy(
+    # No filter before this step: it would reach the texts, and their exchange
+    # could not be reused for the join that removes the spans.
+    found = marked.mapInArrow(pieces, packed_schema(*names)).groupBy(
         "bucket").applyInArrow(match, packed_schema("doc_id", "spans"))
     return _per_document(found, "spans", np.int64)
 
