@@ -14,12 +14,9 @@ of the others travel as pieces of text, and each part is ordered by itself.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from capsight.llm.arrays import _LETTER, _STEP, mix, text_slices
 from capsight.llm.exchange import bucket_count, pack, packed_schema, unpack
