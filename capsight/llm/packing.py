@@ -7,6 +7,7 @@ with a fitting gap for most later documents.
 
 from __future__ import annotations
 
+import os
 import zlib
 
 import numpy as np
@@ -98,6 +99,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: in
     """
     def scan(batches):
         if tokenizer not in _LOADED:  # once for each Python worker
+            # Other tasks use the remaining cores, so the tokenizer starts no threads.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             _LOADED[tokenizer] = WordIds(tokenizer)
         for batch in batches:
             own = batch.column("doc_id").to_numpy(zero_copy_only=False)
