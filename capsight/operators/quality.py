@@ -8,7 +8,7 @@ difference is used, which would collapse legitimately repeated lines).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NULL_MANDATORY = "null_mandatory_fields"
@@ -53,15 +53,23 @@ def split(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, rejected
 
 
+def failure_counts() -> list[Column]:
+    """Aggregates over tagged lines: raw, clean and failed line counts."""
+    reason = F.col("failure_reason")
+    return [F.count(F.lit(1)).alias("raw_rows"),
+            F.count_if(reason.isNull()).alias("clean_rows"),
+            F.count_if(reason == NULL_MANDATORY).alias("null_failures"),
+            F.count_if(reason == NEGATIVE_VOLUME).alias("negative_failures")]
+
+
 def dq_metrics(tagged: DataFrame) -> DataFrame:
     """One row: raw, clean and failed line counts and the clean ratio."""
-    reason = F.col("failure_reason")
-    agg = tagged.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(reason.isNull()).alias("clean_rows"),
-        F.count_if(reason == NULL_MANDATORY).alias("null_failures"),
-        F.count_if(reason == NEGATIVE_VOLUME).alias("negative_failures"))
-    return agg.select(
+    return with_clean_ratio(tagged.agg(*failure_counts()))
+
+
+def with_clean_ratio(counts: DataFrame) -> DataFrame:
+    """The row of failure counts with the clean ratio, 0 without lines."""
+    return counts.select(
         "raw_rows", "clean_rows",
         F.coalesce(F.try_divide(F.col("clean_rows").cast("double"), F.col("raw_rows")),
                    F.lit(0.0)).alias("clean_ratio"),

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from capsight.config import DEFAULTS, Settings
+from capsight.functions.columns import cut_lineage
 from capsight.operators import (clusters, features, grid, model, outlets, profile, quality,
                                 series, spatial)
 from capsight.operators.master import duplicate_ids
@@ -46,21 +47,27 @@ def land_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sale line with its failure reason. Writes the silver clean
-    table, the rejects by reason and the metrics row of the run."""
-    plan = _plan(spark, source_dir)
-    root = run_folder(spark, "silver")
-    tagged = plan.tagged
-    clean, rejected = quality.split(tagged)
-    write_layer(clean, root, "silver", "transactions_clean")
-    write_layer(rejected, root, "silver", "transactions_rejected", ["failure_reason"])
-    quality.dq_metrics(tagged).withColumn("run_at", F.current_timestamp()) \
+    table, the rejects by reason and the metrics row of the run.
+
+    The source is read once for each of the two tables. The metrics are counted
+    while the clean table is written, and the result reads what was written."""
+    tagged, root, counted = _plan(spark, source_dir).tagged, run_folder(spark, "silver"), Observation()
+    clean, _ = quality.split(tagged.observe(counted, *quality.failure_counts()))
+    _, rejected = quality.split(tagged)
+    kept = write_layer(clean, root, "silver", "transactions_clean")
+    failed = write_layer(rejected, root, "silver", "transactions_rejected", ["failure_reason"])
+    counts = spark.createDataFrame(
+        [counted.get], "raw_rows long, clean_rows long, null_failures long, negative_failures long")
+    quality.with_clean_ratio(counts).withColumn("run_at", F.current_timestamp()) \
         .write.mode("append").parquet(run_log(spark))
-    return tagged
+    return (spark.read.schema(clean.schema).parquet(kept)
+            .withColumn("failure_reason", F.lit(None).cast("string"))
+            .unionByName(spark.read.schema(tagged.schema).parquet(failed)))
 
 
 def cleaning_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row of quality metrics; appended to a run log table as well."""
-    m = quality.dq_metrics(_plan(spark, source_dir).tagged)
+    m = cut_lineage(quality.dq_metrics(_plan(spark, source_dir).tagged))
     m.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(run_log(spark))
     return m
 

@@ -44,6 +44,21 @@ def test_cleaning_runs_add_to_one_log(spark, sf0001):
     assert spark.read.parquet(jobs.run_log(spark)).count() == first + 1
 
 
+def test_quarantine_returns_what_it_wrote_and_logs_its_counts(spark, sf0001):
+    lines = spark.read.parquet(os.path.join(sf0001, "transaction_lines.parquet"))
+    before = spark.read.parquet(jobs.run_log(spark)).count() if os.path.isdir(
+        jobs.run_log(spark).removeprefix("file:")) else 0
+    found = jobs.quarantine_lines(spark, sf0001)
+    assert not any("transaction_lines" in f for f in found.inputFiles())
+    assert found.count() == lines.count()
+    log = spark.read.parquet(jobs.run_log(spark))
+    last = log.orderBy(F.desc("run_at")).first()
+    assert log.count() == before + 1
+    assert last.raw_rows == lines.count()
+    assert last.clean_rows == found.where("failure_reason is null").count()
+    assert last.clean_ratio == last.clean_rows / last.raw_rows
+
+
 def test_partitioned_table_without_rows_is_counted(spark, tmp_path):
     none = spark.createDataFrame([], "outlet_id long, failure_reason string")
     path = str(tmp_path / "rejected")
