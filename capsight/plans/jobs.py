@@ -26,7 +26,8 @@ from capsight.plans.medallion import medallion_refresh
 from capsight.plans.report import eda_profile
 from capsight.session import content_stamp, join, run_folder, shared_root
 from capsight.sources.export import export_predictions, validate_output
-from capsight.sources.ingest import bronze_ingest
+from capsight.sources.ingest import bronze_ingest, csv_landing
+from capsight.sources.poi import poi_extract, read_poi_json
 from capsight.sources.tables import write_layer
 from capsight.streaming import quarantine as squarantine
 from capsight.streaming import rollup as srollup
@@ -45,6 +46,11 @@ def land_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze_ingest(spark, source_dir, join(run_folder(spark, "bronze"), "bronze"))
 
 
+def land_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Lands headed CSV exports as bronze Parquet; (table_name, row_count)."""
+    return csv_landing(spark, csv_dir, join(run_folder(spark, "bronze"), "bronze"))
+
+
 def quarantine_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sale line with its failure reason. Writes the silver clean
     table, the rejects by reason and the metrics row of the run.
@@ -87,6 +93,11 @@ def points_of_interest(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, _plan(spark, source_dir).pois, "points_of_interest")
 
 
+def points_from_extracts(spark: SparkSession, extracts: str) -> DataFrame:
+    """The same table from stored JSON map extracts, one document a file."""
+    return _stored(spark, poi_extract(read_poi_json(spark, extracts)), "points_of_interest")
+
+
 def poi_counts_near_outlets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes and returns the spatial features table."""
     return _stored(spark, _plan(spark, source_dir).poi_counts, "spatial_features")

@@ -12,9 +12,10 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from capsight.schemas import SOURCE_NAMES, SOURCES
-from capsight.session import join
+from capsight.session import join, path_exists
 from capsight.sources.tables import conform, nan_to_null, read_source_optional
 
 log = logging.getLogger(__name__)
@@ -46,7 +47,8 @@ def csv_ingest(spark: SparkSession, src: str, dst: str, name: str) -> int:
     """A headed CSV export to a bronze Parquet table with declared types.
 
     Every field is read as text, the usual missing-value tokens become null,
-    and then values are cast to the declared types; rows are unchanged."""
+    and then values are cast to the declared types; rows are unchanged. Whole
+    numbers may be written with a decimal point (``12.0``)."""
     schema = SOURCES[name]
     raw = spark.read.option("header", "true").option("inferSchema", "false").csv(src)
     lowered = {c: c.strip().lower() for c in raw.columns}
@@ -54,5 +56,22 @@ def csv_ingest(spark: SparkSession, src: str, dst: str, name: str) -> int:
     cleaned = raw.select(*[
         F.when(F.trim(F.col(c)).isin(*CSV_NULL_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c)
         for c in raw.columns])
+    whole = [f.name for f in schema.fields if isinstance(f.dataType, T.IntegralType) and f.name in raw.columns]
+    cleaned = cleaned.withColumns({c: F.regexp_replace(c, r"\.0*\s*$", "") for c in whole})
     typed = nan_to_null(conform(cleaned, schema))
     return land_table(typed, dst)
+
+
+def csv_landing(spark: SparkSession, csv_dir: str, bronze_dir: str) -> DataFrame:
+    """Lands every ``NAME.csv`` of a folder; returns (table_name, row_count).
+    Map elements have nested tags and come as JSON instead."""
+    counts = []
+    for name in SOURCE_NAMES:
+        src = join(csv_dir, f"{name}.csv")
+        if name == "poi_elements":
+            continue
+        if not path_exists(spark, src):
+            log.warning("no CSV export of %s at %s; skipped", name, src)
+            continue
+        counts.append((name, csv_ingest(spark, src, join(bronze_dir, name), name)))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
