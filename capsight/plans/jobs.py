@@ -385,6 +385,22 @@ def volume_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.box_stats(values, "outlet_type", "total_historic_volume")
 
 
+def volume_by_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box statistics of the historic volume for each outlet size."""
+    plan = _plan(spark, source_dir)
+    values = (plan.gold.select("outlet_id", "total_historic_volume")
+              .join(plan.categories.select("outlet_id", "outlet_size"), "outlet_id"))
+    return profile.box_stats(values, "outlet_size", "total_historic_volume")
+
+
+def volume_by_cluster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box statistics of the historic volume for each spatial cluster."""
+    plan = _plan(spark, source_dir)
+    values = (plan.gold.select("outlet_id", "total_historic_volume")
+              .join(plan.clusters.select("outlet_id", "spatial_cluster"), "outlet_id"))
+    return profile.box_stats(values, "spatial_cluster", "total_historic_volume")
+
+
 def volume_histogram(spark: SparkSession, source_dir: str, bins: int = 80) -> DataFrame:
     return profile.histogram(_plan(spark, source_dir).gold, "total_historic_volume", bins)
 
@@ -417,6 +433,18 @@ def outlet_map(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.map_layer(plan.valid, plan.gold)
 
 
+def observed_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outlets on the map with the logarithm of their average month."""
+    plan = _plan(spark, source_dir)
+    return profile.map_layer(plan.valid, plan.features, "avg_monthly_volume", "log_observed")
+
+
+def forecast_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outlets on the map with the logarithm of their estimated month."""
+    plan = _plan(spark, source_dir)
+    return profile.map_layer(plan.valid, plan.forecast, "maximum_monthly_liters", "log_estimated")
+
+
 def master_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     return profile.table_preview(_plan(spark, source_dir).master_raw, n)
 
