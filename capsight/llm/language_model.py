@@ -1,189 +1,118 @@
-"""Scores texts by how usual their word pairs are in the whole corpus.
-
-The score is the stupid-backoff estimate of order two. A word after another one
-scores the share of the pair among all uses of the first word; a pair seen less
-than ``MIN_PAIRS`` times scores ``BACKOFF`` times the word's own share. Counts
-cover the whole corpus. As in any language model with a fixed vocabulary, words
-of less than a millionth of all words count as one unknown word, so the
-vocabulary has at most a million words and fits into every task. The pair
-counts grow with the corpus: pairs are dealt into buckets by a hash, where they
-are counted, joined to their uses, and summed for each document.
+"""Scores texts by how usual their word sequences are in the whole corpus.
+
+The score is the stupid-backoff estimate. A word after ``order - 1`` others
+scores the share of the whole sequence among all uses of the words before it. A
+sequence seen less than ``MIN_USES`` times is cut by its first word, and the
+score multiplied by ``BACKOFF``; a word alone scores its share of all words.
+
+Every word and sequence of the corpus is counted, under a 64-bit hash. The texts
+are dealt into parts. A part asks for each of its distinct sequences once, with
+its own count, so frequent ones cost no more than others. The counts are summed
+by hash range and returned in the order in which the part asked.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capsight.functions.columns import cut_lineage
-from capsight.llm.arrays import PLAIN_WORDS, split_words, text_slices
-from capsight.llm.exchange import bucket_count, pack, packed_schema, unpack
+from capsight.llm.arrays import _STEP, PLAIN_WORDS, mix, split_words, text_slices
+from capsight.llm.exchange import bucket_count
 
 BACKOFF = 0.4
-MIN_PAIRS = 2
-#: Share of all words that a word of the vocabulary has at least.
-KNOWN_SHARE = 1e-6
-#: Pairs of the most frequent words are counted in one small table, since a
-#: bucket that held all uses of such a pair would be far larger than others.
-FREQUENT = 256
-
-
-@dataclass
-class Vocabulary:
-    """Word hashes in order; word ``i`` has number ``i + 1``, unknown words 0.
-    ``counts`` and ``rank`` (by frequency) are by number."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    rank: np.ndarray
-    total: int
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at + 1, 0)
+MIN_USES = 2
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n): uses of each word, by hash, over all texts."""
-    buckets = bucket_count(docs.sparkSession)
-
-    def send(batches):
-        for batch in batches:
-            found = [np.unique(split_words(data, offsets, PLAIN_WORDS).hashes, return_counts=True)
-                     for _, data, offsets in text_slices(batch.column("text"))]
-            if found:
-                word, n = _summed(np.concatenate([w for w, _ in found]), np.concatenate([n for _, n in found]))
-                yield pack(word, buckets, word=word, n=n)
-
-    def add(table: pa.Table) -> pa.Table:
-        word, n = _summed(unpack(table, "word", np.uint64), unpack(table, "n", np.int64))
-        return pa.table({"word": word.view(np.int64), "n": n})
-
-    return docs.select("text").mapInArrow(send, packed_schema("word", "n")).groupBy("bucket").applyInArrow(
-        add, "word long, n long")
-
-
-def _summed(key: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(key)
-    key, value = key[order], value[order]
-    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
-    return key[starts], np.add.reduceat(value, starts) if len(starts) else value
-
-
-def vocabulary(docs: DataFrame) -> Vocabulary:
-    counts = cut_lineage(word_counts(docs))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    known = counts.where(F.col("n") >= max(1.0, KNOWN_SHARE * total)).toPandas()
-    hashes, n = known["word"].to_numpy(np.int64).view(np.uint64), known["n"].to_numpy(np.int64)
-    order = np.argsort(hashes)
-    own = np.concatenate([[total - n.sum()], n[order]])
-    rank = np.empty(len(own), np.int64)
-    rank[np.argsort(-own, kind="stable")] = np.arange(len(own))
-    return Vocabulary(hashes[order], own, rank, int(total))
-
-
-def _pairs(batch: pa.RecordBatch, words: Vocabulary):
-    """Per slice of texts: first row, word numbers, the text of each word, and
-    the places of words that follow another one in their text."""
-    for row, data, offsets in text_slices(batch.column("text"), 2 << 20):
+def _sequences(column: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The row of each word, its place in the text, and for each length up to
+    ``order`` the hashes of the sequences that end at the words with enough
+    others before them."""
+    words, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for _, data, offsets in text_slices(column):
         found = split_words(data, offsets, PLAIN_WORDS)
-        follows = np.ones(len(found.hashes), bool)
-        follows[found.bounds[:-1][np.diff(found.bounds) > 0]] = False
-        yield row, words.numbers(found.hashes), found, np.flatnonzero(follows)
+        words.append(found.hashes)
+        sizes.append(np.diff(found.bounds))
+    word, size = np.concatenate(words), np.concatenate(sizes)
+    row = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
+    ends, out = word, [word]
+    for n in range(1, order):
+        ends = np.concatenate([ends[:1], mix(ends[:-1] * _STEP + word[1:])])
+        out.append(ends[place >= n])
+    return row, place, out
+
 
+def _to_bytes(values: np.ndarray) -> bytes:
+    """64-bit values, all first bytes before all second ones: they compress
+    well if the values are small or sorted."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def _log_shares(first: np.ndarray, second: np.ndarray, pairs: np.ndarray, words: Vocabulary) -> np.ndarray:
-    usual = pairs >= MIN_PAIRS
-    return np.log(np.where(usual, pairs / words.counts[first],
-                           BACKOFF * words.counts[second] / words.total))
 
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
-def frequent_pairs(docs: DataFrame, shared) -> np.ndarray:
-    """Counts of the pairs of the ``FREQUENT`` most frequent words, by rank."""
-    def count(batches):
-        table, words = np.zeros(FREQUENT * FREQUENT, np.int64), shared.value
-        for batch in batches:
-            for _, number, _, at in _pairs(batch, words):
-                a, b = words.rank[number[at - 1]], words.rank[number[at]]
-                both = (a < FREQUENT) & (b < FREQUENT)
-                table += np.bincount(a[both] * FREQUENT + b[both], minlength=len(table))
-        used = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used])], ["pair", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(
-        F.sum("n").alias("n")).toPandas()
-    out = np.zeros(FREQUENT * FREQUENT, np.int64)
-    out[rows["pair"].to_numpy(np.int64)] = rows["n"]
-    return out
+def _joined(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows, and where each row ends."""
+    parts = [_from_bytes(x) for x in column.to_pylist()]
+    return np.concatenate(parts), np.cumsum([len(p) for p in parts])
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     """(doc_id, n_words, log_score, perplexity) of every whole text under the
-    pair counts of all of ``docs``. ``log_score`` sums natural logarithms over
+    counts of all of ``docs``. ``log_score`` sums natural logarithms over
     the words; ``perplexity`` is the inverse geometric mean of the word scores.
     A text without words, or null, has 0 words, log_score 0 and no perplexity."""
-    spark = docs.sparkSession
-    buckets = bucket_count(spark)
-    shared = spark.sparkContext.broadcast(vocabulary(docs))
-    usual = spark.sparkContext.broadcast(frequent_pairs(docs, shared))
-    names = ("low", "high", "doc_id", "score", "n")
-
-    def send(batches):
-        words, table = shared.value, usual.value
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for row, number, found, at in _pairs(batch, words):
-                a, b = number[at - 1], number[at]
-                both = (words.rank[a] < FREQUENT) & (words.rank[b] < FREQUENT)
-                score = np.zeros(len(number))
-                alone = np.ones(len(number), bool)
-                alone[at] = False
-                score[alone] = np.log(words.counts[number[alone]] / max(1, words.total))
-                score[at[both]] = _log_shares(
-                    a[both], b[both], table[words.rank[a[both]] * FREQUENT + words.rank[b[both]]], words)
-                own = ids[row:row + len(found.bounds) - 1]
-                sums = np.diff(np.concatenate([[0.0], np.cumsum(score)])[found.bounds])
-                yield _row(pack(own.view(np.uint64), buckets, doc_id=own, score=sums,
-                                n=np.diff(found.bounds).astype(np.int32)), names)
-                pair = ((a << 20) | b)[~both].astype(np.uint64)
-                yield _row(pack(pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32), buckets,
-                                low=pair.astype(np.uint32), high=(pair >> np.uint64(32)).astype(np.uint8),
-                                doc_id=own[found.text[at[~both]]]), names)
-
-    def meet(table: pa.Table) -> pa.Table:
-        done = table.filter(table.column("low").is_null())
-        rest = table.filter(table.column("low").is_valid())
-        doc = unpack(rest, "doc_id", np.int64)
-        pair = (unpack(rest, "high", np.uint8).astype(np.int64) << 32) | unpack(rest, "low", np.uint32)
-        _, which, count = np.unique(pair, return_inverse=True, return_counts=True)
-        score = _log_shares(pair >> 20, pair & 0xFFFFF, count[which], shared.value)
-        doc, score = _summed(np.concatenate([doc, unpack(done, "doc_id", np.int64)]),
-                             np.concatenate([score, unpack(done, "score", np.float64)]))
-        n = np.zeros(len(doc), np.int32)
-        n[np.searchsorted(doc, unpack(done, "doc_id", np.int64))] = unpack(done, "n", np.int32)
-        return pa.Table.from_batches([pack(doc.view(np.uint64), buckets, doc_id=doc, score=score, n=n)])
-
-    def add(table: pa.Table) -> pa.Table:
-        doc = unpack(table, "doc_id", np.int64)
-        ids, score = _summed(doc, unpack(table, "score", np.float64))
-        _, n = _summed(doc, unpack(table, "n", np.int32).astype(np.int64))
-        return pa.table({"doc_id": ids, "n_words": n, "log_score": score})
-
-    met = docs.select("doc_id", "text").mapInArrow(send, packed_schema(*names)).groupBy("bucket").applyInArrow(
-        meet, packed_schema("doc_id", "score", "n"))
-    return met.groupBy("bucket").applyInArrow(add, "doc_id long, n_words long, log_score double").withColumn(
+    buckets = bucket_count(docs.sparkSession)
+    # By content, so that a part that is computed again has the same texts.
+    texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).cast("int").alias("part"),
+                        "doc_id", "text")
+    limits = np.array([2**64 * i // buckets for i in range(1, buckets)], np.uint64)
+
+    def ask(table: pa.Table) -> pa.Table:
+        row, _, found = _sequences(table.column("text"), order)
+        hashes, uses = np.unique(np.concatenate(found), return_counts=True)
+        cuts = np.searchsorted(hashes, limits)
+        return pa.table({
+            "part": pa.array([table.column("part")[0].as_py()] * buckets, pa.int32()),
+            "bucket": pa.array(range(buckets), pa.int32()),
+            "n_words": pa.array([len(row)] * buckets, pa.int64()),
+            "hashes": pa.array(map(_to_bytes, np.split(hashes, cuts)), pa.binary()),
+            "uses": pa.array(map(_to_bytes, np.split(uses, cuts)), pa.binary())})
+
+    def count(table: pa.Table) -> pa.Table:
+        hashes, ends = _joined(table.column("hashes"))
+        uses, _ = _joined(table.column("uses"))
+        _, which = np.unique(hashes, return_inverse=True)
+        total = np.bincount(which, uses).astype(np.int64)[which]
+        return pa.table({
+            "part": table.column("part"), "bucket": table.column("bucket"),
+            "n_words": pa.array([sum(table.column("n_words").to_pylist())] * len(table), pa.int64()),
+            "uses": pa.array(map(_to_bytes, np.split(total, ends[:-1])), pa.binary())})
+
+    def score(table: pa.Table, counts: pa.Table) -> pa.Table:
+        row, place, found = _sequences(table.column("text"), order)
+        _, which = np.unique(np.concatenate(found), return_inverse=True)
+        counts = counts.sort_by("bucket")
+        uses = np.split(_joined(counts.column("uses"))[0][which], np.cumsum([len(f) for f in found])[:-1])
+        result = np.log(uses[0] / max(1, counts.column("n_words")[0].as_py()))
+        before = uses[0]
+        for n in range(1, order):
+            at = np.flatnonzero(place >= n)
+            # The words before a sequence end one word earlier.
+            share = np.log(uses[n] / before[at - 1])
+            result[at] = np.where(uses[n] >= MIN_USES, share, result[at] + np.log(BACKOFF))
+            before = np.zeros(len(row), np.int64)
+            before[at] = uses[n]
+        return pa.table({"doc_id": table.column("doc_id"),
+                         "n_words": np.bincount(row, minlength=len(table)),
+                         "log_score": np.bincount(row, result, minlength=len(table))})
+
+    counted = texts.groupBy("part").applyInArrow(
+        ask, "part int, bucket int, n_words long, hashes binary, uses binary").groupBy("bucket").applyInArrow(
+        count, "part int, bucket int, n_words long, uses binary")
+    return texts.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(
+        score, "doc_id long, n_words long, log_score double").withColumn(
         "perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))
-
-
-def _row(batch: pa.RecordBatch, names: tuple[str, ...]) -> pa.RecordBatch:
-    """The packed columns under all ``names``, missing ones null."""
-    have = dict(zip(batch.schema.names, batch.columns))
-    return pa.RecordBatch.from_arrays(
-        [have["bucket"], *(have.get(c, pa.nulls(batch.num_rows, pa.binary())) for c in names)],
-        ["bucket", *names])

@@ -99,6 +99,12 @@ def test_language_model_matches_brute_force(spark):
         assert (row.perplexity is None) == (not t)
 
 
+def test_language_model_tells_rare_words_apart(spark):
+    many = spark.range(1).selectExpr("100L as doc_id", "repeat('usual ', 2100000) as text")
+    got = by_id(language_model.score_texts(documents(spark, ["rare", "odd odd"]).select("doc_id", "text").union(many)))
+    assert math.isclose(got[1].log_score, math.log(1 / 2_100_003), abs_tol=1e-6)
+
+
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
