@@ -91,8 +91,14 @@ def repeated_windows(data: np.ndarray, start: np.ndarray, size: np.ndarray, anch
         runs = np.flatnonzero(np.concatenate([[True], suffix[1:] != suffix[:-1]]))
         least = np.minimum.reduceat(doc[piece[rank]], runs)
         later = rank[doc[piece[rank]] > np.repeat(least, np.diff(runs, append=len(rank)))]
-        found_piece.append(piece[later])
-        found_offset.append(offset[later])
+        # More copies of a piece in its own document repeat where it does.
+        again = np.flatnonzero((copy != np.arange(len(copy))) & (doc[copy] == doc))
+        later = later[np.argsort(piece[later], kind="stable")]
+        begin = np.searchsorted(piece[later], copy[again])
+        count = np.searchsorted(piece[later], copy[again], "right") - begin
+        same = later[np.repeat(begin - np.cumsum(count) + count, count) + np.arange(int(count.sum()))]
+        found_piece += [piece[later], np.repeat(again, count)]
+        found_offset += [offset[later], offset[same]]
     count = size[whole] - length + 1
     found_piece.append(np.repeat(whole, count))
     found_offset.append(np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count))

@@ -68,8 +68,11 @@ def test_near_phrases_allow_any_order(spark):
     assert [r.doc_id for r in phrase_index.find_phrases(index, asked, within=4).collect()] == [1]
 
 
-def test_repeats_match_brute_force(spark):
-    rows = texts(60, vocabulary=12)
+@pytest.mark.parametrize("rows", [texts(60, vocabulary=12), [
+    "A passage that stands in both of them.",
+    "head: A passage that stands in both of them. tail\n" * 3,
+    "other " + "head: A passage that stands in both of them. tail\n" * 2]])
+def test_repeats_match_brute_force(spark, rows):
     seen, want = set(), {}
     for n, t in enumerate(rows):
         raw = (t or "").encode()
