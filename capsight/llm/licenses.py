@@ -1,11 +1,14 @@
-"""Finds licence texts: named licences, and blocks that contain a notice.
-
-A block is a line of a text. The notice search is an exact set-similarity join
-on built-in functions: a block matches a template if it has at least a given
-share of the template's distinct words. Words are put in one global order,
-rarest first; a match must have one of the template's first words (prefix
-filter), enough words (length filter), and enough words left from the first
-common one on (positional filter).
+"""Finds licence texts: named licences, and passages that contain a notice.
+
+A notice may be wrapped over lines, so texts are searched as one sequence of
+words, and line by line only for very short notices. A template matches where a window of about its length has at least a
+given share of its distinct words. Texts are cut into blocks that overlap so far
+that every window lies in one of them. Blocks with enough words of a template
+are found by an exact set-similarity join on built-in functions, and only their
+windows are compared. Words are put in one global order, rarest first; a match
+must have one of the template's first words (prefix filter), enough words
+(length filter), and enough words left from the first common one on (positional
+filter).
 """
 
 from __future__ import annotations
@@ -40,8 +43,11 @@ TEMPLATES = (
     ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("all-rights-reserved", "All rights reserved"),
 )
-#: Share of a template's distinct words that a matching line has.
+#: Share of a template's distinct words that a matching window has.
 CONTAINMENT = 0.85
+#: Notices of at most so many words must stand on one line: such words also meet
+#: by chance where one line ends and the next begins.
+SHORT = 3
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -59,7 +65,8 @@ def _least(size: Column, containment: float) -> Column:
 def _given(spark, templates) -> DataFrame:
     return spark.createDataFrame([(i, *t) for i, t in enumerate(templates)],
                                  "template int, label string, text string").select(
-        "template", "label", F.array_distinct(text_words(F.col("text"))).alias("wanted"))
+        "template", "label", F.array_distinct(text_words(F.col("text"))).alias("wanted"),
+        F.size(text_words(F.col("text"))).alias("length"))
 
 
 def possible_texts(docs: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
@@ -67,7 +74,7 @@ def possible_texts(docs: DataFrame, templates=TEMPLATES, containment: float = CO
 
     ``seen`` has the words of templates and phrases that occur anywhere in the
     text. The text is kept where they suffice for some template or phrase, as
-    they must if one of its lines matches, and is null elsewhere.
+    they must if a part of it matches, and is null elsewhere.
     """
     wanted = [(r.wanted, containment) for r in _given(docs.sparkSession, templates).collect()]
     wanted += [(p.split(), 1.0) for p in PHRASES]
@@ -108,31 +115,46 @@ def named_licences(texts: DataFrame) -> DataFrame:
 
 
 def notice_blocks(texts: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """(doc_id, block, template, label, containment) of every line in
-    ``possible_texts`` that has at least that share of a template's distinct
-    words. ``block`` counts lines from 0 and ``template`` the given templates,
-    whose number is small. The order of words is by the documents that have
-    them, over all documents."""
-    given = _given(texts.sparkSession, templates)
+    """(doc_id, block, template, label, containment) of every block of words in
+    ``possible_texts`` with a window that has at least that share of a
+    template's distinct words. A window has room for as large a share of other
+    words. ``block`` counts the overlapping blocks from 0 and ``template`` the
+    given templates, whose number is small. The order of words is by the
+    documents that have them, over all documents."""
+    given = _given(texts.sparkSession, templates).withColumn(
+        "width", F.ceil(F.col("length") / F.lit(containment) - 1e-9).cast("int")).withColumn(
+        "wrapped", F.col("length") > SHORT)
+    widest = given.agg(F.max("width")).first()[0]
     often = texts.select(F.explode("seen").alias("word")).groupBy("word").count()
     order = Window.partitionBy("template").orderBy(F.coalesce("count", F.lit(0)), "word")
     ranked = given.select("*", F.size("wanted").alias("size"), F.explode("wanted").alias("word")).join(
         F.broadcast(often), "word", "left")  # at most the words of all templates
     prefix = ranked.withColumn("least", _least(F.col("size"), containment)).withColumn(
         "rank", F.row_number().over(order)).where("rank <= size - least + 1").drop("count")
-    lines = texts.where("text is not null").select(
-        "doc_id", "seen", F.posexplode(F.split("text", "\n")).alias("block", "line")).select(
-        "doc_id", "block", F.array_intersect(text_words(F.col("line")), F.col("seen")).alias("words"))
-    near = lines.select("*", F.explode("words").alias("word")).join(F.broadcast(prefix), "word").where(
+    text = F.col("text")
+    parts = F.create_map(F.lit(True), F.array(text_words(text)),
+                         F.lit(False), F.transform(F.split(text, "\n"), text_words))
+
+    def overlapping(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(widest))
+        return F.transform(starts, lambda at: F.slice(words, at, 2 * widest - 1))
+    blocks = texts.where("text is not null").select("doc_id", "seen", F.explode(parts).alias("wrapped", "parts")).select(
+        "doc_id", "seen", "wrapped", F.posexplode(F.flatten(F.transform("parts", overlapping))).alias(
+            "block", "passage")).select(
+        "doc_id", "block", "wrapped", "passage", F.array_intersect("passage", "seen").alias("words"))
+    near = blocks.select("*", F.explode("words").alias("word")).join(F.broadcast(prefix), ["word", "wrapped"]).where(
         F.size("words") >= F.col("least"))
     # The first common word in the global order is the one of least rank; from
     # there on, the template must still have enough words.
     first = near.groupBy("doc_id", "block", "template").agg(
         F.min("rank").alias("rank"), *(F.any_value(c).alias(c) for c in (
-            "label", "size", "least", "words", "wanted"))).where("size - rank + 1 >= least")
-    common = F.size(F.array_intersect("words", "wanted"))
-    return first.where(common >= F.col("least")).select(
-        "doc_id", "block", "template", "label", (common / F.col("size")).alias("containment"))
+            "label", "size", "least", "width", "passage", "words", "wanted"))).where("size - rank + 1 >= least")
+    windows = F.sequence(F.lit(1), F.greatest(F.size("passage") - F.col("width") + 1, F.lit(1)))
+    common = F.array_max(F.transform(windows, lambda at: F.size(
+        F.array_intersect(F.slice("passage", at, F.col("width")), "wanted"))))
+    return first.where(F.size(F.array_intersect("words", "wanted")) >= F.col("least")).withColumn(
+        "common", common).where("common >= least").select(
+        "doc_id", "block", "template", "label", (F.col("common") / F.col("size")).alias("containment"))
 
 
 def scan_licences(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:

@@ -139,6 +139,16 @@ def test_licences_are_found_by_name_and_notice(spark):
                      (0, None, None, []), (0, None, None, []), (0, None, None, ["mit"]), (0, None, None, [])]
 
 
+def test_notices_are_found_across_lines_but_not_in_scattered_words(spark):
+    notice = ("# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software "
+              "and associated\n# documentation files (the \"Software\"), to deal")
+    rows = ["word " * n + notice + " word" * 50 for n in (0, 1, 35, 36, 71, 200)] + [
+        "all of them " + "x " * 30 + "rights " + "x " * 30 + "reserved", "x " * 99 + "All rights reserved."]
+    got = by_id(licenses.scan_licences(documents(spark, rows)))
+    assert [got[n * 3 + 1].labels for n in range(len(rows))] == [["mit"]] * 6 + [[], ["all-rights-reserved"]]
+    assert all(got[n * 3 + 1].score == 1 for n in range(6))
+
+
 def test_pseudonyms_keep_format_and_can_be_undone(spark):
     # All values are made up for the test.
     text = ('Card 4952935900253052, not 4952935900253053; mail jo.12@example.com, +1 (864) 555-0113, 10.1.2.33, '
