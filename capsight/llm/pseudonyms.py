@@ -21,11 +21,24 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 _DAY_ONE, _DAYS = date(1900, 1, 1), 73_049  # up to 2099-12-31
 
+#: Characters of an IBAN by country.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+#: An IBAN ends where its country says, or a following short word would be taken
+#: for its last group; of other countries, the longest possible one is taken.
+_IBAN = "|".join(
+    [rf"(?:{'|'.join(names.split())})\d\d(?:\ ?[A-Z0-9]{{4}}){{{size // 4 - 1}}}"
+     + (rf"\ ?[A-Z0-9]{{{size % 4}}}" if size % 4 else "") + r"\b" for size, names in _IBAN_COUNTRIES.items()]
+    + [r"[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b"])
+
 _FOUND = re.compile(r"""
     (?P<email>\b[A-Za-z0-9][A-Za-z0-9._%+-]*(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))
   | (?P<secret>(?:(?<=token\ =\ ")|(?<=token=")|(?<=key\ =\ ")|(?<=key=")|(?<=secret\ =\ ")
         |(?<=password\ =\ "))[A-Za-z0-9+/_-]{16,})
-  | (?P<iban>\b[A-Z]{2}\d{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b)
+  | (?P<iban>\b(?=[A-Z]{2}\d\d)(?:""" + _IBAN + r"""))
   | (?P<phone>(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d))
   | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))
   | (?P<date>(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d/-]))

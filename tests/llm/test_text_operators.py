@@ -165,6 +165,17 @@ def test_pseudonyms_keep_format_and_can_be_undone(spark):
     assert (got[7].text, got[10].text, got[13].text, got[13].bucket) == (None, "", "Version 2.0", 4)
 
 
+@pytest.mark.parametrize("iban", ["ES91 2100 0418 4502 0005 1332", "BE68539007547034", "GB82 WEST 1234 5698 7654 32"])
+@pytest.mark.parametrize("after", [" was", " to be paid", " 12", ", then", ""])
+def test_ibans_end_before_the_next_word(iban, after):
+    # The numbers are made up for the test.
+    keyed = pseudonyms.Permutation(b"k")
+    new, spans = pseudonyms.replace_personal_data(f"From {iban}{after}", keyed)
+    assert spans == [{"kind": "iban", "start": 5, "length": len(iban)}]
+    assert new.endswith(after) and iban not in new
+    assert pseudonyms.replace_personal_data(new, keyed, back=True)[0] == f"From {iban}{after}"
+
+
 def test_permutation_covers_its_range_without_fixed_points():
     keyed = pseudonyms.Permutation(b"k")
     moved = [keyed.move(i, 97, "x") for i in range(97)]
