@@ -103,7 +103,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: in
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             _LOADED[tokenizer] = WordIds(tokenizer)
         for batch in batches:
-            own = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            own = batch.column("doc_id")
             for row, data, offsets in text_slices(batch.column("text"), 4 << 20):
                 ids, ends = _LOADED[tokenizer].texts(data, offsets)
                 ids = np.insert(ids, ends, np.uint32(end_id)).astype("<u4")
@@ -117,7 +117,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: in
                 view = memoryview(ids.tobytes())
                 crc = [zlib.crc32(view[b:b + 4 * n]) for b, n in zip(begin.tolist(), took.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(own[row:row + len(size)][doc]), pa.array(piece.astype(np.int32)),
+                    [own.take(pa.array(row + doc)), pa.array(piece.astype(np.int32)),
                      pa.array(start), pa.array(took), pa.array(crc, pa.int64())],
                     ["doc_id", "piece", "start", "length", "ids_crc32"])
     return docs.select("doc_id", "text").mapInArrow(

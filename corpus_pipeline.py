@@ -9,16 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capsight.llm import classifier, jobs, ngram_join, packing, phrase_index, pseudonyms, quality
+from capsight.llm import classifier, jobs, licenses, ngram_join, packing, phrase_index, pseudonyms, quality
 from capsight.session import join, run_folder
 
 #: Near copies share at least this percentage of their 5-word shingles.
 NEAR_COPY = 80
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``, with all their columns."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi")
+#: Words of a benchmark passage that count as evidence.
+PASSAGE = 10
+
+
+def _drop(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is not in ``ids``, with all their columns. Those
+    without an id stay."""
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,15 +35,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document of smallest id from each group of near copies."""
-    groups = ngram_join.similar_documents(docs, n=5, percent=NEAR_COPY)
-    return _keep(docs, groups.where("component_id = doc_id"))
+    groups = ngram_join.similar_documents(docs.where("doc_id is not null"), n=5, percent=NEAR_COPY)
+    return _drop(docs, groups.where("component_id != doc_id"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold a 10-word passage of the benchmark."""
-    items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = phrase_index.contamination(docs, items, run_folder(spark, "phrase-index"))
-    return _keep(docs, found.where("n_hit = 0"))
+    """Drop the documents that hold a 10-word passage of the benchmark. Shorter
+    items also stand in texts that have nothing to do with it."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").where(
+        F.size(licenses.text_words(F.col("text"))) >= PASSAGE)
+    found = phrase_index.contamination(docs.where("doc_id is not null"), items, run_folder(spark, "phrase-index"),
+                                       PASSAGE)
+    return _drop(docs, found.where("n_hit > 0"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

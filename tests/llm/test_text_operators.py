@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from corpus_rows import SCHEMA, SPACED, documents, texts, words
 
+import corpus_pipeline
 from capsight.llm import (language_model, licenses, ngram_join, packing, phrase_index, pseudonyms, repeats)
 from capsight.session import run_folder
 
@@ -61,6 +62,18 @@ def test_contamination_matches_brute_force(spark):
         assert (row.n_words, row.n_hit, row["items"]) == (len(w), len(hit), sorted(ids)), t
 
 
+def test_pipeline_keeps_texts_with_short_items_or_without_id(spark, tmp_path):
+    long = " ".join(f"w{i}" for i in range(12))
+    spark.createDataFrame([(1, "yes"), (2, long)], "item_id int, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "oh yes"), (2, f"so {long}"), (None, "no id"), (4, "oh yes")],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_texts(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {1, 4, None}
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {1, 2, None}
+
+
 def test_near_phrases_allow_any_order(spark):
     docs = documents(spark, ["red x x green blue", "green red", "red " + "x " * 9 + "green blue"])
     index = phrase_index.build_index(docs, run_folder(spark, "test-index"))
