@@ -92,8 +92,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score of every document under the word-pair counts of all documents."""
-    return language_model.score_texts(_table(spark, folder, "documents"))
+    """Score of every document under the counts of up to three words in a row."""
+    return language_model.score_texts(_table(spark, folder, "documents"), order=3)
 
 
 def first_occurrences(spark: SparkSession, folder: str) -> DataFrame:

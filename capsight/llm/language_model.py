@@ -45,19 +45,20 @@ def _sequences(column: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndar
 
 
 def _to_bytes(values: np.ndarray) -> bytes:
-    """64-bit values, all first bytes before all second ones: they compress
-    well if the values are small or sorted."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Small 64-bit values, compressed: all first bytes stand before
+    all second ones, and the number of bytes before everything."""
+    data = values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def _from_bytes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+    plain = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
-def _joined(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all rows, and where each row ends."""
-    parts = [_from_bytes(x) for x in column.to_pylist()]
-    return np.concatenate(parts), np.cumsum([len(p) for p in parts])
+def _steps(rising: np.ndarray) -> np.ndarray:
+    """The first value and the differences, which ``np.cumsum`` undoes."""
+    return np.diff(rising, prepend=rising.dtype.type(0))
 
 
 def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
@@ -79,24 +80,24 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
             "part": pa.array([table.column("part")[0].as_py()] * buckets, pa.int32()),
             "bucket": pa.array(range(buckets), pa.int32()),
             "n_words": pa.array([len(row)] * buckets, pa.int64()),
-            "hashes": pa.array(map(_to_bytes, np.split(hashes, cuts)), pa.binary()),
+            "hashes": pa.array((_to_bytes(_steps(h)) for h in np.split(hashes, cuts)), pa.binary()),
             "uses": pa.array(map(_to_bytes, np.split(uses, cuts)), pa.binary())})
 
     def count(table: pa.Table) -> pa.Table:
-        hashes, ends = _joined(table.column("hashes"))
-        uses, _ = _joined(table.column("uses"))
-        _, which = np.unique(hashes, return_inverse=True)
+        parts = [np.cumsum(_from_bytes(x)) for x in table.column("hashes").to_pylist()]
+        uses = np.concatenate([_from_bytes(x) for x in table.column("uses").to_pylist()])
+        _, which = np.unique(np.concatenate(parts), return_inverse=True)
         total = np.bincount(which, uses).astype(np.int64)[which]
         return pa.table({
             "part": table.column("part"), "bucket": table.column("bucket"),
             "n_words": pa.array([sum(table.column("n_words").to_pylist())] * len(table), pa.int64()),
-            "uses": pa.array(map(_to_bytes, np.split(total, ends[:-1])), pa.binary())})
+            "uses": pa.array(map(_to_bytes, np.split(total, np.cumsum([len(p) for p in parts])[:-1])), pa.binary())})
 
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
         row, place, found = _sequences(table.column("text"), order)
         _, which = np.unique(np.concatenate(found), return_inverse=True)
-        counts = counts.sort_by("bucket")
-        uses = np.split(_joined(counts.column("uses"))[0][which], np.cumsum([len(f) for f in found])[:-1])
+        uses = np.concatenate([_from_bytes(x) for x in counts.sort_by("bucket").column("uses").to_pylist()])[which]
+        uses = np.split(uses, np.cumsum([len(f) for f in found])[:-1])
         result = np.log(uses[0] / max(1, counts.column("n_words")[0].as_py()))
         before = uses[0]
         for n in range(1, order):

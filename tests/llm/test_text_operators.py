@@ -115,6 +115,23 @@ def test_language_model_matches_brute_force(spark):
         assert (row.perplexity is None) == (not t)
 
 
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_longer_language_models_match_brute_force(spark, order):
+    rows = texts(vocabulary=12)
+    split = [words(t) for t in rows]
+    uses = Counter(tuple(t[i:i + n]) for t in split for n in range(1, order + 1) for i in range(len(t) - n + 1))
+    total = sum(len(t) for t in split)
+
+    def share(given):
+        if len(given) == 1:
+            return uses[given] / total
+        return uses[given] / uses[given[:-1]] if uses[given] > 1 else 0.4 * share(given[1:])
+    got = by_id(language_model.score_texts(documents(spark, rows), order))
+    for n, t in enumerate(split):
+        score = sum(math.log(share(tuple(t[max(0, i + 1 - order):i + 1]))) for i in range(len(t)))
+        assert math.isclose(got[n * 3 + 1].log_score, score, abs_tol=1e-6)
+
+
 def test_language_model_tells_rare_words_apart(spark):
     many = spark.range(1).selectExpr("100L as doc_id", "repeat('usual ', 2100000) as text")
     got = by_id(language_model.score_texts(documents(spark, ["rare", "odd odd"]).select("doc_id", "text").union(many)))
