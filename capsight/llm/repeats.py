@@ -1,15 +1,15 @@
 """Removes passages that repeat an earlier document, byte for byte.
 
 A position of a text repeats if the ``length`` bytes from there also start
-somewhere in a document of smaller id. In suffix order, equal beginnings stand
-together, so the earlier document is found among a position's neighbours: some
-previous or next one in the run of equal beginnings has a smaller id.
+somewhere in a document of smaller id. The windows of ``length`` bytes are
+sorted, so equal ones stand together, and each is compared with the smallest
+document id among its equals.
 
-One suffix order of a whole corpus does not fit anywhere, so it is cut into
+One order of all windows of a corpus does not fit anywhere, so it is cut into
 parts that can't share a match. Every window of ``length`` bytes is filed under
 the smallest hash among the short byte runs in it (its anchor); equal windows
 have equal anchors. Anchors of one document only are dropped first. The windows
-of the others travel as pieces of text, and each part is ordered by itself.
+of the others travel as pieces of text, and each part is sorted by itself.
 """
 
 from __future__ import annotations
