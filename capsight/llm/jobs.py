@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capsight.llm import (classifier, language_model, licenses, neighbours, ngram_join, packing,
-                          phrase_index, pseudonyms, quality, repeats, toxicity)
+from capsight.llm import (classifier, language_model, languages, licenses, neighbours, ngram_join, packing,
+                          periodic_runs, phrase_index, pseudonyms, quality, repeats, toxicity)
 from capsight.session import run_folder
 
 #: A score from which a text counts as label 1.
@@ -103,3 +103,27 @@ def first_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_bytes",
                        F.aggregate(width, F.lit(0).cast("long"), lambda a, x: a + x).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of the known ones is held out."""
+    docs, held = _table(spark, folder, "documents"), _id_remainder(4) == 2
+    named = languages.name_languages(docs, languages.learn_languages(docs, ~held))
+    return named.select("doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document: their number, the one that repeats
+    most often (the first of equals), and digests of all runs and of the text
+    without repetitions."""
+    found = periodic_runs.periodic_runs(docs).withColumn("most", F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("times"), (-r["start"]).alias("start"), (-r["period"]).alias("period"),
+        r["length"].alias("length")))))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    lines = F.array_join(F.transform(listed, lambda r: F.concat(r, F.lit("\n"))), "")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.start")).alias("start"),
+        F.col("most.length").alias("length"), (-F.col("most.period")).alias("period"),
+        F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
