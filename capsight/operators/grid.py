@@ -186,3 +186,19 @@ def outlet_grid_features(valid: DataFrame, cells: DataFrame, fields: DataFrame,
                     "cell_demand_a", "cell_density_b", "cell_intensity",
                     F.coalesce(F.col("laplacian_a"), F.lit(0.0)).alias("laplacian_a"),
                     F.coalesce(F.col("demand_pressure"), F.lit(0.0)).alias("demand_pressure")))
+
+
+def hidden_demand_map(cells: DataFrame, features: DataFrame, censor: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Per occupied cell: its outlets and how many look capped, the observed and
+    estimated monthly volume, what lies between them, and both as logarithms for a
+    map (null where the volume is -1 or less)."""
+    rows = (cells.join(features.select("outlet_id", "avg_monthly_volume"), "outlet_id")
+            .join(censor.select("outlet_id", "is_censored"), "outlet_id")
+            .join(forecast.select("outlet_id", "maximum_monthly_liters"), "outlet_id"))
+    summed = rows.groupBy("lat_bin", "lon_bin").agg(
+        F.count("*").alias("outlets"), F.count_if("is_censored").alias("capped_outlets"),
+        F.sum("avg_monthly_volume").alias("observed_volume"),
+        F.sum("maximum_monthly_liters").alias("estimated_volume"))
+    return summed.select("*", (F.col("estimated_volume") - F.col("observed_volume")).alias("hidden_volume"),
+                         F.when(F.col("observed_volume") > -1, F.log1p("observed_volume")).alias("log_observed"),
+                         F.when(F.col("estimated_volume") > -1, F.log1p("estimated_volume")).alias("log_estimated"))

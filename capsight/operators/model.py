@@ -95,9 +95,8 @@ def fit_report(fit: FittedRegression) -> DataFrame:
     scored = predict(fit).where(F.col("censoring_threshold").isNull())
     y, p = F.col(TARGET), F.col("raw_prediction")
     sums = scored.agg(F.count(F.lit(1)).alias("training_rows"),
-                      F.sum((y - p) * (y - p)).alias("_ss_res"),
-                      F.sum(y * y).alias("_syy"), F.sum(y).alias("_sy"))
-    ss_tot = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("training_rows")
+                      F.sum((y - p) * (y - p)).alias("_ss_res"), F.var_pop(y).alias("_var"))
+    ss_tot = F.col("_var") * F.col("training_rows")
     return sums.select("training_rows",
                        (F.lit(1.0) - F.try_divide(F.col("_ss_res"), ss_tot)).alias("r2"))
 

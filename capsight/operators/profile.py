@@ -136,11 +136,10 @@ def correlation_matrix(df: DataFrame, cols) -> DataFrame:
 
 
 def top_poi_categories(pairs: DataFrame, outlets: DataFrame, k: int = 12) -> DataFrame:
-    """POI types by mean count per registered outlet (outlets without matches
-    count as 0), top k, ties by type."""
+    """POI types by their count over all pairs for each registered outlet, top k,
+    ties by type."""
     n = outlets.select("outlet_id").distinct().agg(F.count(F.lit(1)).alias("_n"))
-    per_type = (pairs.join(outlets.select("outlet_id").distinct(), "outlet_id", "left_semi")
-                .groupBy("poi_type").agg(F.count(F.lit(1)).alias("_c")))
+    per_type = pairs.groupBy("poi_type").agg(F.count(F.lit(1)).alias("_c"))
     ranked = attach_scalars(per_type, n).select(
         "poi_type", (F.col("_c") / F.col("_n")).alias("mean_count"))
     top = ranked.orderBy(F.col("mean_count").desc(), F.col("poi_type")).limit(k)

@@ -31,14 +31,14 @@ class DemandPlan:
         self.source_dir = source_dir
         self.settings = settings
         self.use_grid = use_grid
-        self.pinned: tuple[int, ...] = ()
+        self.pinned = False
         shared_root(spark)
 
     def use(self, name: str, df: DataFrame) -> "DemandPlan":
         """Pins a derived table to a given DataFrame, e.g. one read back from
         storage, so later steps build on it instead of recomputing it."""
         self.__dict__[name] = df
-        self.pinned += (id(df),)
+        self.pinned = True
         return self
 
     # sources -------------------------------------------------------------
@@ -187,16 +187,18 @@ class DemandPlan:
     # model ---------------------------------------------------------------
     @cached_property
     def fit(self) -> model.FittedRegression:
+        # A plan with pinned tables isn't told by its source files, so its fit is
+        # its own.
         key = (self.spark.sparkContext.applicationId, content_stamp(self.spark, self.source_dir),
-               self.settings, self.use_grid, self.pinned)
-        cached = _FITS.get(key)
-        if cached is not None:
-            return cached
+               self.settings, self.use_grid)
+        if not self.pinned and key in _FITS:
+            return _FITS[key]
         table, cols = model.model_table(self.features, self.censor,
                                         self.grid_features if self.use_grid else None)
         fit = model.fit_regression(cut_lineage(table), cols, self.settings)
-        _FITS.clear()
-        _FITS[key] = fit
+        if not self.pinned:
+            _FITS.clear()
+            _FITS[key] = fit
         return fit
 
     @cached_property

@@ -4,8 +4,10 @@ session and the folder that holds the six source tables.
 These are what a scheduler or a notebook calls. Each builds a
 :class:`DemandPlan` over the folder and returns the result DataFrame
 lazily; jobs whose result is a write (landing, quarantine, export, the
-layered refresh) write into a new run folder under the shared checkpoint
-root and return what they wrote.
+layered refresh) write and return what they wrote. Their tables lie in the bronze,
+silver and gold folders below :func:`layer_root`, which depends on the source files
+alone: later jobs find them there with :func:`written_table`, and a rerun replaces
+them, also what a stopped run left.
 """
 
 from __future__ import annotations
@@ -17,18 +19,20 @@ from pyspark.sql import functions as F
 
 from capsight.config import DEFAULTS, Settings
 from capsight.functions.columns import cut_lineage
-from capsight.operators import (clusters, features, grid, model, outlets, profile, quality,
-                                series, spatial)
+from capsight.operators import (clusters, features, grid, history, model, outlets, profile, quality,
+                                reconcile, restatement, series, spatial)
 from capsight.operators.master import duplicate_ids
 from capsight.operators.model import fit_report
+from capsight.operators.nearest import unserved_places
+from capsight.plans.backtest import backtest_summary, forecast_backtest
 from capsight.plans.demand import DemandPlan
 from capsight.plans.medallion import medallion_refresh
 from capsight.plans.report import eda_profile
-from capsight.session import content_stamp, join, run_folder, shared_root
+from capsight.session import content_stamp, join, shared_root
 from capsight.sources.export import export_predictions, validate_output
 from capsight.sources.ingest import bronze_ingest, csv_landing
 from capsight.sources.poi import poi_extract, read_poi_json
-from capsight.sources.tables import write_layer
+from capsight.sources.tables import read_layer, write_layer
 from capsight.streaming import quarantine as squarantine
 from capsight.streaming import rollup as srollup
 
@@ -39,16 +43,28 @@ def _plan(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -
     return DemandPlan(spark, source_dir, settings)
 
 
+def layer_root(spark: SparkSession, source: str) -> str:
+    """The folder of the tables written from one source folder, for as long as its
+    files stay the same."""
+    return join(shared_root(spark), f"layers-{content_stamp(spark, source)}")
+
+
+def written_table(spark: SparkSession, source: str, layer: str, name: str) -> DataFrame:
+    """A table that an earlier job wrote from the same source files."""
+    return read_layer(spark, layer_root(spark, source), layer, name)
+
+
 # landing and cleaning ----------------------------------------------------
 
 def land_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lands the six sources as bronze Parquet; (table_name, row_count)."""
-    return bronze_ingest(spark, source_dir, join(run_folder(spark, "bronze"), "bronze"))
+    return bronze_ingest(spark, source_dir, join(layer_root(spark, source_dir), "bronze"))
 
 
 def land_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Lands headed CSV exports as bronze Parquet; (table_name, row_count)."""
-    return csv_landing(spark, csv_dir, join(run_folder(spark, "bronze"), "bronze"))
+    """Lands headed CSV exports as bronze Parquet. Returns a row for each column of
+    each landed table: its rows, nulls and distinct values."""
+    return csv_landing(spark, csv_dir, join(layer_root(spark, csv_dir), "bronze"))
 
 
 def quarantine_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,7 +73,7 @@ def quarantine_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The source is read once for each of the two tables. The metrics are counted
     while the clean table is written, and the result reads what was written."""
-    tagged, root, counted = _plan(spark, source_dir).tagged, run_folder(spark, "silver"), Observation()
+    tagged, root, counted = _plan(spark, source_dir).tagged, layer_root(spark, source_dir), Observation()
     clean, _ = quality.split(tagged.observe(counted, *quality.failure_counts()))
     _, rejected = quality.split(tagged)
     kept = write_layer(clean, root, "silver", "transactions_clean")
@@ -83,29 +99,29 @@ def run_log(spark: SparkSession) -> str:
     return join(shared_root(spark), "dq_run_log")
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a gold table for later jobs to read, and return the written rows."""
-    return spark.read.schema(df.schema).parquet(write_layer(df, run_folder(spark, name), "gold", name))
+def _stored(spark: SparkSession, source: str, df: DataFrame, name: str, layer: str = "gold") -> DataFrame:
+    """Write a table for later jobs to read, and return the written rows."""
+    return spark.read.schema(df.schema).parquet(write_layer(df, layer_root(spark, source), layer, name))
 
 
 def points_of_interest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes and returns the points-of-interest table."""
-    return _stored(spark, _plan(spark, source_dir).pois, "points_of_interest")
+    return _stored(spark, source_dir, _plan(spark, source_dir).pois, "points_of_interest")
 
 
 def points_from_extracts(spark: SparkSession, extracts: str) -> DataFrame:
     """The same table from stored JSON map extracts, one document a file."""
-    return _stored(spark, poi_extract(read_poi_json(spark, extracts)), "points_of_interest")
+    return _stored(spark, extracts, poi_extract(read_poi_json(spark, extracts)), "points_of_interest")
 
 
 def poi_counts_near_outlets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes and returns the spatial features table."""
-    return _stored(spark, _plan(spark, source_dir).poi_counts, "spatial_features")
+    return _stored(spark, source_dir, _plan(spark, source_dir).poi_counts, "spatial_features")
 
 
 def outlet_master_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes and returns the outlet master; duplicate ids are logged."""
-    gold = _stored(spark, _plan(spark, source_dir).gold, "master_training_data")
+    gold = _stored(spark, source_dir, _plan(spark, source_dir).gold, "master_training_data")
     if twice := duplicate_ids(gold).count():
         log.warning("the outlet master has %d duplicate outlet ids", twice)
     return gold
@@ -114,8 +130,58 @@ def outlet_master_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def grid_features_of_outlets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the cell table and the outlet table, and returns the latter."""
     plan = _plan(spark, source_dir)
-    _stored(spark, plan.fields, "grid_cells")
-    return _stored(spark, plan.grid_features, "outlet_grid_features")
+    _stored(spark, source_dir, plan.fields, "grid_cells")
+    return _stored(spark, source_dir, plan.grid_features, "outlet_grid_features")
+
+
+def reconciled_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the clean, rejected and master tables, and compares them with the sale
+    lines: no line or litre may be lost or doubled. Differences are logged."""
+    plan = _plan(spark, source_dir)
+    quarantine_lines(spark, source_dir)
+    outlet_master_table(spark, source_dir)
+    clean, master = (written_table(spark, source_dir, *t) for t in (
+        ("silver", "transactions_clean"), ("gold", "master_training_data")))
+    rejected = spark.read.schema(plan.tagged.schema).parquet(
+        join(layer_root(spark, source_dir), "silver", "transactions_rejected"))
+    found = cut_lineage(reconcile.layer_reconciliation(plan.tagged, plan.master_raw, clean, rejected, master))
+    for row in filter(reconcile.differing, found.collect()):
+        log.warning("written tables differ from the sale lines: %s", row.asDict())
+    return found
+
+
+# sales over time -------------------------------------------------------------
+
+def restated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outlet-month volumes without double postings and unit slips. What was left
+    out or corrected is written to a table of its own, with the reason."""
+    posted = restatement.postings(_plan(spark, source_dir).lines)
+    _stored(spark, source_dir, restatement.set_aside(posted), "postings_set_aside", "silver")
+    return restatement.restated_months(posted)
+
+
+def late_line_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.month_completeness(_plan(spark, source_dir).lines)
+
+
+def holiday_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    plan = _plan(spark, source_dir)
+    return history.holiday_month_factor(quality.clean_lines(plan.lines), plan.source("holiday_list"))
+
+
+def interrupted_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.sales_interruptions(_plan(spark, source_dir).lines)
+
+
+def sales_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    plan = _plan(spark, source_dir)
+    return history.segment_sales_history(plan.lines, plan.master_raw)
+
+
+def season_labels_tested(spark: SparkSession, source_dir: str) -> DataFrame:
+    plan = _plan(spark, source_dir)
+    return restatement.season_label_effect(
+        restatement.deliveries(restatement.postings(plan.lines)), plan.seasonality)
 
 
 # forecast ------------------------------------------------------------------
@@ -123,20 +189,35 @@ def grid_features_of_outlets(spark: SparkSession, source_dir: str) -> DataFrame:
 def january_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the predictions and the fit report, and returns the former."""
     plan = _plan(spark, source_dir)
-    _stored(spark, fit_report(plan.fit), "fit_report")
-    return _stored(spark, plan.forecast, "predictions")
+    _stored(spark, source_dir, fit_report(plan.fit), "fit_report")
+    return _stored(spark, source_dir, plan.forecast, "predictions")
 
 
 def export_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the forecast as headed CSV and returns the output checks."""
     plan = _plan(spark, source_dir)
-    path = export_predictions(plan.forecast, join(run_folder(spark, "export"), "predictions"))
+    path = export_predictions(plan.forecast, join(layer_root(spark, source_dir), "gold", "predictions.csv"))
     written = spark.read.option("header", "true").schema(
         "outlet_id bigint, maximum_monthly_liters double").csv(path)
     expected = plan.master_raw.select("outlet_id").distinct().agg(F.count(F.lit(1)))
     return validate_output(written, expected)
 
 
+def tested_forecast(spark: SparkSession, source_dir: str, year: int = 2025, month: int = 1) -> DataFrame:
+    """The estimate for a past month beside what was really sold. A summary for
+    capped and uncapped outlets is written to a table of its own."""
+    tested = _stored(spark, source_dir, forecast_backtest(spark, source_dir, year, month), "forecast_backtest")
+    _stored(spark, source_dir, backtest_summary(tested), "forecast_backtest_summary")
+    return tested
+
+
+def supply_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Litres each distributor would have to deliver if all estimates came true."""
+    plan = _plan(spark, source_dir)
+    delivered = restatement.deliveries(restatement.postings(plan.lines))
+    return restatement.distributor_supply_plan(delivered, plan.forecast)
+
+
 def layered_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refreshes all layers. The folder depends on the source files alone, so a
     stopped run is resumed and changed sources start a new one."""
@@ -239,7 +320,7 @@ def distributor_factor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def modelling_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes and returns the feature table that the model reads."""
-    return _stored(spark, _plan(spark, source_dir).features, "feature_matrix")
+    return _stored(spark, source_dir, _plan(spark, source_dir).features, "feature_matrix")
 
 
 def capped_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,6 +423,18 @@ def grid_cell_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return grid.cell_stats(plan.cells, plan.gold)
 
 
+def hidden_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observed and estimated monthly volume of each grid cell, and the gap."""
+    plan = _plan(spark, source_dir)
+    return grid.hidden_demand_map(plan.cells, plan.features, plan.censor, plan.forecast)
+
+
+def unserved_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grid cells with points of interest that no outlet serves."""
+    plan = _plan(spark, source_dir)
+    return unserved_places(plan.pois, plan.valid, plan.settings)
+
+
 def grid_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     plan = _plan(spark, source_dir)
     return grid.grid_summary(plan.fields, plan.laplacian)

@@ -98,17 +98,22 @@ def medallion_refresh(spark: SparkSession, source_dir: str, root: str,
     run.step("silver", "dq_run_log", metrics)
 
     # gold: points of interest, spatial features, master (from silver lines)
-    run.step("gold", "points_of_interest", lambda p: _write(plan.pois, p))
-    run.step("gold", "spatial_features", lambda p: _write(plan.poi_counts, p))
+    # Every later step reads the written tables instead of building them again.
+    def written(table: str, layer: str, name: str) -> None:
+        df = getattr(plan, table)
+        path = run.step(layer, name, lambda p: _write(df, p))
+        plan.use(table, spark.read.schema(df.schema).parquet(path))
+    written("pois", "gold", "points_of_interest")
+    written("poi_counts", "gold", "spatial_features")
     clean_lines = spark.read.parquet(silver_clean)
     gold = master_ops.gold_master(plan.master_raw, series.outlet_totals(clean_lines, settings),
                                   plan.poi_counts, settings)
 
     def master_step(p: str) -> int:
-        dups = master_ops.duplicate_ids(gold).count()
-        if dups:
+        rows = _write(gold, p)
+        if dups := master_ops.duplicate_ids(spark.read.parquet(p)).count():
             log.warning("gold master has %d duplicate outlet ids", dups)
-        return _write(gold, p)
+        return rows
     gold_path = run.step("gold", "master_training_data", master_step)
     plan.use("gold", spark.read.parquet(gold_path))
 

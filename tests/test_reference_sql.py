@@ -58,6 +58,14 @@ JOBS = {
     "low_cardinality_profile": jobs.text_column_profile,
     "table_profile": jobs.source_profile,
     "bronze_ingest": jobs.land_bronze,
+    "sales_restatement": jobs.restated_sales,
+    "month_completeness": jobs.late_line_shares,
+    "holiday_month_factor": jobs.holiday_shares,
+    "sales_interruptions": jobs.interrupted_sales,
+    "segment_sales_history": jobs.sales_by_segment,
+    "season_label_effect": jobs.season_labels_tested,
+    "unserved_places": jobs.unserved_cells,
+    "layer_reconciliation": jobs.reconciled_layers,
 }
 
 # The SQL projects by a different series than the library; both agree to
