@@ -69,7 +69,11 @@ def bounded_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     shuffles both sides on the key. Nothing stays in storage under the plan of
     ``small``, so a later read of changed sources never meets old rows.
     """
-    held = cut_lineage(small)
+    return sized_side(cut_lineage(small), max_rows)
+
+
+def sized_side(held: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """:func:`bounded_side` for a table that is checkpointed already."""
     return F.broadcast(held) if held.count() <= max_rows else held
 
 

@@ -3,9 +3,10 @@
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
 in one hash map, which does not survive a group of a billion rows. Here a
 first pass brackets each wanted rank with ``percentile_approx`` (whose rank
-error is at most n / accuracy), a second pass counts the rows below the
-bracket and keeps only the distinct values inside it, and a running sum over
-that small band finds the values at the exact ranks. Map-side partial
+error is at most n / accuracy). While a bracket may still hold more than a fixed
+number of rows, another pass counts the rows below it and takes finer brackets
+inside it. The last pass keeps only the distinct values inside the small brackets,
+and a running sum over them finds the values at the exact ranks. Map-side partial
 aggregation collapses the rows before any shuffle, so a hot group costs the
 same as any other. If a bracket ever missed its rank the query fails loudly
 instead of returning a wrong value.
@@ -20,15 +21,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from capsight.functions.columns import bounded_side
+from capsight.functions.columns import sized_side, cut_lineage
+
+
+def _narrowed(data: DataFrame, bounds: DataFrame, grouped: list[str], qs: list[float], accuracy: int,
+              most: int) -> DataFrame:
+    """``bounds`` with finer brackets where one may hold over ``most`` rows."""
+    steps, margin = max(8, min(1000, accuracy // 4)), 4.0 / accuracy
+    v, aggregates = F.col("_v"), [F.first(c).alias(c) for c in ("n", "_lo", "_hi", "_open")]
+    for j in range(len(qs)):
+        inside = (v > F.col("_lo")[j]) & (v < F.col("_hi")[j])
+        aggregates += [
+            F.count_if(v <= F.col("_lo")[j]).alias(f"_below{j}"), F.count_if(inside).alias(f"_inside{j}"),
+            F.percentile_approx(F.when(inside, v), [i / steps for i in range(steps + 1)], accuracy).alias(f"_grid{j}")]
+    counted = data.join(sized_side(bounds), grouped).groupBy(*grouped).agg(*aggregates)
+    low, high, width = [], [], []
+    for j, q in enumerate(qs):
+        inside, grid, at = F.col(f"_inside{j}"), F.col(f"_grid{j}"), q * (F.col("n") - 1) - F.col(f"_below{j}")
+        a = F.floor(((F.floor(at) / inside) - margin) * steps).cast("int")
+        b = F.ceil(((F.ceil(at) / inside) + margin) * steps).cast("int")
+        wide = inside > most
+        low.append(F.coalesce(F.when(wide & (a >= 0), F.get(grid, a)), F.col("_lo")[j]))
+        high.append(F.coalesce(F.when(wide & (b <= steps), F.get(grid, b)), F.col("_hi")[j]))
+        share = (F.least(b, F.lit(steps)) - F.greatest(a, F.lit(0))) / steps + 2.0 / accuracy
+        width.append(F.when(wide, inside * F.least(share, F.lit(1.0))).otherwise(0.0))
+    return counted.select(*grouped, "n", F.array(*low).alias("_lo"), F.array(*high).alias("_hi"),
+                          F.array_max(F.array(*width)).alias("_open"))
 
 
 def exact_percentiles(df: DataFrame, keys, value: str, qs, names=None,
-                      accuracy: int = 10000) -> DataFrame:
+                      accuracy: int = 10000, most: int = 100_000) -> DataFrame:
     """Per group of ``keys`` (all rows when empty): the exact percentiles
     ``qs`` of ``value`` over its non-null values, plus ``n``, the count.
 
-    Groups without non-null values give no row.
+    Groups without non-null values give no row. About ``most`` distinct values of a
+    group and percentile are sorted together, however large the group is.
     """
     keys = list(keys)
     qs = [float(q) for q in qs]
@@ -51,18 +78,22 @@ def exact_percentiles(df: DataFrame, keys, value: str, qs, names=None,
     # ``accuracy`` values); larger groups use the bracket, whose margin of
     # 4n/accuracy ranks covers both the sketch error (n/accuracy) and the
     # one-rank offset between the sketch's rank and the interpolation position.
-    small = F.col("n") <= F.lit(accuracy)
-    lo = [F.when(small, F.lit(float("-inf"))).otherwise(F.col("_pa")[2 * j])
-          for j in range(len(qs))]
-    hi = [F.when(small, F.lit(float("inf"))).otherwise(F.col("_pa")[2 * j + 1])
-          for j in range(len(qs))]
+    small, found = F.col("n") <= F.lit(accuracy), range(len(qs))
+    bounds = cut_lineage(bounds.select(
+        *grouped, "n",
+        F.array(*[F.when(small, F.lit(float("-inf"))).otherwise(F.col("_pa")[2 * j]) for j in found]).alias("_lo"),
+        F.array(*[F.when(small, F.lit(float("inf"))).otherwise(F.col("_pa")[2 * j + 1]) for j in found]).alias("_hi"),
+        F.when(small, F.lit(0.0)).otherwise(F.col("n") * (2 * margin + 2.0 / accuracy)).alias("_open")))
+    while (bounds.agg(F.max("_open")).first()[0] or 0) > most:
+        bounds = cut_lineage(_narrowed(data, bounds, grouped, qs, accuracy, most))
+    lo, hi = ([F.col(c)[j] for j in found] for c in ("_lo", "_hi"))
     tags = F.array(*[
         F.struct(
             F.lit(j).alias("q"),
             F.when(F.col("_v") < lo[j], F.lit(True))
              .when(F.col("_v") <= hi[j], F.lit(False)).alias("below"))
         for j in range(len(qs))])
-    tagged = (data.join(bounded_side(bounds), grouped)
+    tagged = (data.join(sized_side(bounds), grouped)
               .select(*grouped, "n", "_v", F.explode(tags).alias("_t"))
               .where(F.col("_t.below").isNotNull())
               .select(*grouped, "n", F.col("_t.q").alias("_q"),

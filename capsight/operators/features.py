@@ -7,11 +7,13 @@ partitioning and the sale lines are never joined row by row.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capsight.config import DEFAULTS, SIZE_CODES, Settings
-from capsight.functions.columns import bounded_side
+from capsight.functions.columns import bounded_side, cut_lineage
 from capsight.operators.outlets import (coordinate_repair, current_registrations,
                                         normalize_categories)
 from capsight.operators.series import distributor_season_factor
@@ -37,12 +39,19 @@ def size_code(col) -> F.Column:
 
 def label_codes(labels: DataFrame, col: str, code_col: str) -> DataFrame:
     """A category dictionary: each distinct value of ``col`` in ``labels``
-    with its zero-based rank in code-point order. The ranking runs over the
-    distinct labels only, never over the rows; the dictionary is held and
-    broadcast when its size allows (see :func:`bounded_side`)."""
+    with its zero-based rank in code-point order.
+
+    The distinct labels are dealt out by ranges and stored with the number of their
+    range, so a lost range comes back with the same labels. A label's code is its
+    place in its range plus the sizes of the ranges before, of which there are no
+    more than shuffle partitions. The dictionary is broadcast when its size allows
+    (see :func:`bounded_side`)."""
     distinct = labels.select(col).distinct()
-    codes = distinct.withColumn(code_col,
-                                (F.dense_rank().over(Window.orderBy(col)) - 1).cast("int"))
+    dealt = cut_lineage(distinct.repartitionByRange(col).withColumn("_range", F.spark_partition_id()))
+    sizes = dict(dealt.groupBy("_range").count().collect())
+    before = list(accumulate((sizes.get(r, 0) for r in range(max(sizes, default=0))), initial=0))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(col)) - 1
+    codes = dealt.select(col, (place + F.get(F.array(*map(F.lit, before)), F.col("_range"))).cast("int").alias(code_col))
     return bounded_side(codes)
 
 

@@ -4,7 +4,10 @@ Peers are found in the space of five standardised outlet features. The raw
 features are small integers, so many outlets share one feature vector; the
 search runs over distinct vectors and each vector keeps only its k + 1
 smallest outlet ids (a per-vector top-k that Spark trims before the
-shuffle, so a vector shared by a third of all outlets costs no more).
+shuffle, so a vector shared by a third of all outlets costs no more). Its result is
+one list of k + 1 outlets for each vector, which its outlets share: each leaves
+itself out. What is known of the peers travels in the list, so that no outlet is
+looked up again by its peers.
 
 The search is an exact grid search with growing radius. Each round keys the
 vectors by cells of side h, probes the 3^d cells around every unresolved
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capsight.config import DEFAULTS, Settings
-from capsight.functions.columns import bounded_side, cut_lineage
+from capsight.functions.columns import BROADCAST_MAX_ROWS, cut_lineage, sized_side
 
 # Distances equal to 9 decimals are ties; candidates reach this far past
 # the radius that resolves a query.
@@ -35,22 +38,23 @@ PEER_FEATURES = ("type_code", "size_code", "cooler_count",
                  "poi_restaurant_count", "poi_school_count")
 
 
-def knn_peers(features: DataFrame, settings: Settings = DEFAULTS,
-              cols=PEER_FEATURES) -> DataFrame:
-    """(outlet_id, peer_rank, peer_id, distance) for the ``settings.peers``
-    nearest other outlets, ties by smaller id, distances equal to 9 decimals
-    counting as ties."""
+def peer_lists(features: DataFrame, settings: Settings = DEFAULTS, cols=PEER_FEATURES) -> DataFrame:
+    """For each distinct vector of ``cols``, its ``nearest``: the ``settings.peers``
+    + 1 nearest outlets, those of the vector itself included, as (peer_id, distance,
+    best), where best is their ``max_monthly_volume`` if ``features`` has it. Nearest
+    first, ties by smaller id, distances equal to 9 decimals counting as ties."""
     k = settings.peers
     cols = list(cols)
-    base = features.select("outlet_id", *[F.col(c).cast("long").alias(c) for c in cols])
+    best = F.col("max_monthly_volume") if "max_monthly_volume" in features.columns else F.lit(None)
+    base = features.select("outlet_id", *[F.col(c).cast("long").alias(c) for c in cols],
+                           best.cast("double").alias("best"))
     stats = base.agg(F.count(F.lit(1)).alias("n"),
                      *[F.avg(c).alias(f"m_{c}") for c in cols],
                      *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
     n = stats["n"]
-    empty = features.sparkSession.createDataFrame(
-        [], "outlet_id bigint, peer_rank int, peer_id bigint, distance double")
-    if n is None or n < 2:
-        return empty
+    if not n:
+        return features.sparkSession.createDataFrame([], ", ".join(
+            [*(f"{c} bigint" for c in cols), "nearest array<struct<peer_id: bigint, distance: double, best: double>>"]))
     need = min(k + 1, n)
     active = [c for c in cols if stats[f"s_{c}"] and stats[f"s_{c}"] > 0]
     zs = {c: (F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"]) for c in active}
@@ -60,10 +64,10 @@ def knn_peers(features: DataFrame, settings: Settings = DEFAULTS,
         .withColumns({f"z_{c}": zs[c] for c in active})
     vecs = cut_lineage(vecs)
 
-    # The need smallest ids of every vector, with their rank inside it.
+    # The need smallest ids of every vector.
     by_vec = Window.partitionBy(*cols).orderBy("outlet_id")
     members = (base.withColumn("mrank", F.row_number().over(by_vec))
-               .where(F.col("mrank") <= need))
+               .where(F.col("mrank") <= need).drop("mrank"))
 
     def dist(prefix_a: str, prefix_b: str):
         if not active:
@@ -127,38 +131,54 @@ def knn_peers(features: DataFrame, settings: Settings = DEFAULTS,
     cands = found[0]
     for f in found[1:]:
         cands = cands.unionByName(f)
-    expanded = cands.join(members.select(*cols, F.col("outlet_id").alias("peer_id")), cols)
-    order = Window.partitionBy(*[f"q_{c}" for c in cols]).orderBy(
-        F.round(F.col("dist"), 9), F.col("peer_id"))
-    top = (expanded.withColumn("rank", F.row_number().over(order))
-           .where(F.col("rank") <= need)
-           .select(*[F.col(f"q_{c}").alias(c) for c in cols], "rank", "peer_id", "dist"))
-
-    own = base.join(members.select("outlet_id", F.col("mrank").alias("self_rank")),
-                    "outlet_id", "left")
-    # Keyed by feature vector, and one vector may be shared by a large share
-    # of all outlets: the top lists (need rows per distinct vector) are
-    # broadcast when their size allows.
-    peers = own.join(bounded_side(top), cols).where(F.col("peer_id") != F.col("outlet_id"))
-    shift = F.when(F.col("self_rank").isNotNull() & (F.col("self_rank") < F.col("rank")),
-                   F.lit(1)).otherwise(F.lit(0))
-    result = cut_lineage(
-        peers.withColumn("peer_rank", (F.col("rank") - shift).cast("int"))
-        .where(F.col("peer_rank") <= k)
-        .select("outlet_id", "peer_rank", "peer_id", F.col("dist").alias("distance")))
+    # Only the vectors that can hold one of the need nearest outlets are expanded
+    # into outlets: those with fewer outlets strictly nearer.
+    qkeys = [f"q_{c}" for c in cols]
+    cands = cands.withColumn("tie", F.round("dist", 9))
+    nearer = (F.sum("cnt").over(Window.partitionBy(*qkeys).orderBy("tie").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)) - F.sum("cnt").over(Window.partitionBy(*qkeys, "tie")))
+    kept = cands.withColumn("nearer", nearer).where(F.col("nearer") < need)
+    expanded = kept.join(members.withColumnRenamed("outlet_id", "peer_id"), cols)
+    order = Window.partitionBy(*qkeys).orderBy("tie", "peer_id")
+    one = F.struct("rank", "peer_id", F.col("dist").alias("distance"), "best")
+    lists = cut_lineage(
+        expanded.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= need)
+        .groupBy(*qkeys).agg(F.array_sort(F.collect_list(one)).alias("nearest"))
+        .select(*[F.col(f"q_{c}").alias(c) for c in cols], F.transform("nearest", lambda p: F.struct(
+            p["peer_id"].alias("peer_id"), p["distance"].alias("distance"), p["best"].alias("best"))).alias("nearest")))
     for df in held:
         df.unpersist()
-    return result
-
-
-def peer_ceiling(features: DataFrame, peers: DataFrame,
-                 settings: Settings = DEFAULTS) -> DataFrame:
-    """Per outlet: the interpolated percentile of its peers' best months and
-    a cap of a multiple of it. Groups hold at most ``peers`` values."""
-    values = features.select(F.col("outlet_id").alias("peer_id"),
-                             F.col("max_monthly_volume").alias("v"))
-    p = (peers.join(values, "peer_id")
-         .groupBy("outlet_id")
-         .agg(F.percentile(F.col("v"), settings.peer_quantile).alias("peer_p90")))
-    return (features.select("outlet_id").join(p, "outlet_id", "left")
+    return lists
+
+
+def _with_peers(features: DataFrame, lists: DataFrame, settings: Settings) -> DataFrame:
+    """(outlet_id, peers): the list of each outlet's vector without the outlet.
+
+    One vector may be shared by a large share of all outlets, so the lists are
+    broadcast when their size allows."""
+    cols = [c for c in lists.columns if c != "nearest"]
+    own = features.select("outlet_id", *[F.col(c).cast("long").alias(c) for c in cols])
+    others = F.filter("nearest", lambda p: p["peer_id"] != F.col("outlet_id"))
+    few = sized_side(lists, BROADCAST_MAX_ROWS // (settings.peers + 1))
+    return own.join(few, cols).select("outlet_id", F.slice(others, 1, settings.peers).alias("peers"))
+
+
+def knn_peers(features: DataFrame, lists: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """(outlet_id, peer_rank, peer_id, distance) for the ``settings.peers`` nearest
+    other outlets, from the lists of :func:`peer_lists`."""
+    return (_with_peers(features, lists, settings).select("outlet_id", F.posexplode("peers").alias("at", "peer"))
+            .select("outlet_id", (F.col("at") + 1).alias("peer_rank"), "peer.peer_id", "peer.distance"))
+
+
+def peer_ceiling(features: DataFrame, lists: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per outlet: the interpolated percentile of its peers' best months and a cap
+    of a multiple of it; both are null for an outlet without peers."""
+    values = F.array_sort(F.filter(F.transform("peers", lambda p: p["best"]), lambda v: v.isNotNull()))
+    at = settings.peer_quantile * (F.size("best") - 1)
+    low, high = (F.get("best", f(at).cast("int")) for f in (F.floor, F.ceil))
+    between = F.when(F.ceil(at) == F.floor(at), low).otherwise(
+        (F.ceil(at) - at) * low + (at - F.floor(at)) * high)
+    ceilings = (_with_peers(features, lists, settings).select("outlet_id", values.alias("best"))
+                .select("outlet_id", between.alias("peer_p90")))
+    return (features.select("outlet_id").join(ceilings, "outlet_id", "left")
             .withColumn("peer_cap", F.lit(settings.peer_cap_factor) * F.col("peer_p90")))

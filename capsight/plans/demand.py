@@ -168,13 +168,17 @@ class DemandPlan:
     def censor(self) -> DataFrame:
         return features.censoring_threshold(self.features, self.settings)
 
+    @cached_property
+    def peer_lists(self) -> DataFrame:
+        return peers.peer_lists(self.features, self.settings)
+
     @cached_property
     def peers(self) -> DataFrame:
-        return peers.knn_peers(self.features, self.settings)
+        return peers.knn_peers(self.features, self.peer_lists, self.settings)
 
     @cached_property
     def ceiling(self) -> DataFrame:
-        return peers.peer_ceiling(self.features, self.peers, self.settings)
+        return peers.peer_ceiling(self.features, self.peer_lists, self.settings)
 
     @cached_property
     def frontier(self) -> DataFrame:

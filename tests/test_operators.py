@@ -16,7 +16,8 @@ from capsight.functions.stats import exact_percentiles
 from capsight.operators import features, grid, peers, series, spatial
 
 
-def test_exact_percentiles_match_numpy_on_large_and_hot_groups(spark):
+@pytest.mark.parametrize("most", [100_000, 30])
+def test_exact_percentiles_match_numpy_on_large_and_hot_groups(spark, most):
     rng = random.Random(7)
     rows = []
     # One hot group with most of the rows, repeated values and a long tail.
@@ -26,8 +27,9 @@ def test_exact_percentiles_match_numpy_on_large_and_hot_groups(spark):
     rows += [("one", 4.0), ("two", 1.0), ("two", 3.0), ("nulls", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.0, 0.25, 0.5, 0.9, 0.95, 0.99, 1.0]
-    # A small sketch accuracy forces the bracketed path on the large groups.
-    out = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", qs, accuracy=40).collect()}
+    # A small sketch accuracy forces the bracketed path on the large groups, and a
+    # low limit makes brackets narrower in several passes.
+    out = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", qs, accuracy=40, most=most).collect()}
     assert "nulls" not in out
     for g in ("hot", "mid", "one", "two"):
         values = np.array([v for k, v in rows if k == g and v is not None])
@@ -44,15 +46,33 @@ def test_exact_percentiles_without_keys(spark):
     assert math.isclose(r["p0"], 18.1)
 
 
+PEER_COLUMNS = ("outlet_id bigint, type_code int, size_code int, cooler_count int, "
+                "poi_restaurant_count bigint, poi_school_count bigint")
+
+
 def test_peer_ceiling_example(spark):
-    feats = spark.createDataFrame([(i, float(i)) for i in range(1, 22)],
-                                  "outlet_id bigint, max_monthly_volume double")
-    edges = spark.createDataFrame([(21, k, p, 0.0) for k, p in enumerate(range(1, 21), start=1)],
-                                  "outlet_id bigint, peer_rank int, peer_id bigint, distance double")
-    r = peers.peer_ceiling(feats, edges).where("outlet_id = 21").first()
-    assert math.isclose(r["peer_p90"], 18.1) and math.isclose(r["peer_cap"], 54.3)
-    none = peers.peer_ceiling(feats, edges).where("outlet_id = 1").first()
-    assert none["peer_p90"] is None and none["peer_cap"] is None
+    feats = spark.createDataFrame([(i, 1, 1, i, 0, 0, float(i)) for i in range(1, 22)],
+                                  f"{PEER_COLUMNS}, max_monthly_volume double")
+    found = {r.outlet_id: r for r in peers.peer_ceiling(feats, peers.peer_lists(feats)).collect()}
+    assert math.isclose(found[21].peer_p90, 18.1) and math.isclose(found[21].peer_cap, 54.3)
+    alone = feats.where("outlet_id = 1")
+    none = peers.peer_ceiling(alone, peers.peer_lists(alone)).first()
+    assert none.peer_p90 is None and none.peer_cap is None
+    nobody = feats.where("false")
+    assert peers.peer_ceiling(nobody, peers.peer_lists(nobody)).count() == 0
+
+
+def test_peer_ceiling_matches_brute_force(spark):
+    rng = random.Random(9)
+    rows = [(i, rng.randint(0, 3), 1, rng.choice([0, 0, 0, 1, 5]), 0, 0, rng.choice([None, 0.0, rng.random() * 99]))
+            for i in range(250)]
+    feats = spark.createDataFrame(rows, f"{PEER_COLUMNS}, max_monthly_volume double")
+    best, settings = {r[0]: r[6] for r in rows}, Settings(peers=7)
+    found = {r.outlet_id: r.peer_p90 for r in peers.peer_ceiling(feats, peers.peer_lists(feats, settings),
+                                                                 settings).collect()}
+    for outlet, near in _brute_peers([r[:6] for r in rows], 7).items():
+        values = [best[p] for p in near if best[p] is not None]
+        assert found[outlet] == (pytest.approx(float(np.percentile(values, 90))) if values else None)
 
 
 def _brute_peers(rows, k):
@@ -75,11 +95,9 @@ def test_knn_peers_match_brute_force(spark, n, k):
              rng.choice([0, 0, 0, 1, 2]), rng.choice([0, 0, 1])) for i in range(n)]
     # A vector shared by many outlets, as a hot group would be.
     rows += [(5000 + i, 2, 1, 1, 0, 0) for i in range(60)]
-    df = spark.createDataFrame(rows, "outlet_id bigint, type_code int, size_code int, "
-                                     "cooler_count int, poi_restaurant_count bigint, "
-                                     "poi_school_count bigint")
+    df, settings = spark.createDataFrame(rows, PEER_COLUMNS), Settings(peers=k)
     got = {}
-    for r in peers.knn_peers(df, Settings(peers=k)).collect():
+    for r in peers.knn_peers(df, peers.peer_lists(df, settings), settings).collect():
         got.setdefault(r["outlet_id"], []).append((r["peer_rank"], r["peer_id"]))
     want = _brute_peers(rows, k)
     assert set(got) == set(want)
@@ -88,10 +106,8 @@ def test_knn_peers_match_brute_force(spark, n, k):
 
 
 def test_knn_peers_with_constant_features(spark):
-    df = spark.createDataFrame([(i, 1, 1, 1, 0, 0) for i in range(5)],
-                               "outlet_id bigint, type_code int, size_code int, cooler_count int, "
-                               "poi_restaurant_count bigint, poi_school_count bigint")
-    got = peers.knn_peers(df).collect()
+    df = spark.createDataFrame([(i, 1, 1, 1, 0, 0) for i in range(5)], PEER_COLUMNS)
+    got = peers.knn_peers(df, peers.peer_lists(df)).collect()
     assert len(got) == 5 * 4
     assert all(r["distance"] == 0.0 for r in got)
 
@@ -297,3 +313,11 @@ def test_line_summary_scan_reads_only_what_it_needs(spark, sf0001):
     assert "IsNotNull(outlet_id)" in physical
     # Partial aggregation runs before the shuffle.
     assert "partial_sum" in physical
+
+
+def test_label_codes_rank_labels_across_ranges(spark):
+    names = [f"{i % 700:x}" for i in range(2000)] + ["É", "z", "Z", "", " ", None, "語"]
+    codes = features.label_codes(spark.createDataFrame([(n,) for n in names], "label string"), "label", "code")
+    ranked = sorted(set(names), key=lambda n: (n is not None, (n or "").encode()))
+    assert {r.label: r.code for r in codes.collect()} == {n: i for i, n in enumerate(ranked)}
+    assert features.label_codes(spark.createDataFrame([], "label string"), "label", "code").count() == 0
