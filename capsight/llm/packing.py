@@ -27,6 +27,8 @@ _EXACT = np.arange(256, dtype=np.uint8)
 _EXACT[0] = 255
 _EXACT[list(WHITE)] = 0
 _MARK = "\x01"
+#: New words that are tokenised at once; the tokenizer's results are bulky.
+_AT_ONCE = 5_000
 
 
 class WordIds:
@@ -74,7 +76,9 @@ class WordIds:
             inside = np.flatnonzero(SPACED_WORDS[data])
             begin = inside[words.starts[first[new]]].tolist()
             length = words.lengths[first[new]].tolist()
-            ids, count = self._encode([raw[b:b + n].decode() for b, n in zip(begin, length)])
+            texts = [raw[b:b + n].decode() for b, n in zip(begin, length)]
+            ids, count = map(np.concatenate, zip(*(
+                self._encode(texts[i:i + _AT_ONCE]) for i in range(0, len(texts), _AT_ONCE))))
             start = len(self.ids) + np.cumsum(count) - count
             self.ids = np.concatenate([self.ids, ids])
             self.known, self.start, self.count = (
@@ -102,9 +106,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: in
             # Other tasks use the remaining cores, so the tokenizer starts no threads.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             _LOADED[tokenizer] = WordIds(tokenizer)
+        # Arrow may still hold what earlier tasks of this worker have freed.
+        pa.default_memory_pool().release_unused()
         for batch in batches:
             own = batch.column("doc_id")
-            for row, data, offsets in text_slices(batch.column("text"), 4 << 20):
+            for row, data, offsets in text_slices(batch.column("text"), 2 << 20):
                 ids, ends = _LOADED[tokenizer].texts(data, offsets)
                 ids = np.insert(ids, ends, np.uint32(end_id)).astype("<u4")
                 size = np.diff(ends, prepend=0) + 1
