@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from capsight.llm import (classifier, language_model, languages, licenses, neigh
                           periodic_runs, phrase_index, pseudonyms, quality, repeats, toxicity)
 from capsight.session import run_folder
 
+log = logging.getLogger(__name__)
+_KEY = "spark.capsight.pseudonym.key"
+
 #: A score from which a text counts as label 1.
 ACCEPTED = 0.3
 
@@ -75,7 +80,12 @@ def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get("spark.capsight.pseudonym.key", "change-this-key")
+    """The secret key of the session. Without one in the settings, a random key is
+    made and kept for the session only, so nobody can undo its pseudonyms."""
+    if not spark.conf.get(_KEY, None):
+        log.warning("%s is not set; pseudonyms of this session can't be linked with others or undone", _KEY)
+        spark.conf.set(_KEY, secrets.token_hex(32))
+    return spark.conf.get(_KEY)
 
 
 def licence_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,16 +35,24 @@ _IBAN = "|".join(
     + [r"[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b"])
 
 _FOUND = re.compile(r"""
-    (?P<email>\b[A-Za-z0-9][A-Za-z0-9._%+-]*(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))
+    (?P<email>(?<![A-Z0-9._%+-])[A-Z0-9._%+-]++(?=@[A-Z0-9-]++(?:\.[A-Z0-9-]+)+))
   | (?P<secret>(?:(?<=token\ =\ ")|(?<=token=")|(?<=key\ =\ ")|(?<=key=")|(?<=secret\ =\ ")
         |(?<=password\ =\ "))[A-Za-z0-9+/_-]{16,})
   | (?P<iban>\b(?=[A-Z]{2}\d\d)(?:""" + _IBAN + r"""))
-  | (?P<phone>(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d))
+  | (?P<phone>(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)
+        |(?<![\w(.-])(?:\(\d{3}\)\ ?\d{3}-|\d{3}(?P<mark>[.-])\d{3}(?P=mark))\d{4}(?![\w-]|\.\d))
   | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))
   | (?P<date>(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d/-]))
   | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
   | (?P<card>(?<!\d)(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4})(?!\d))
-""", re.VERBOSE | re.IGNORECASE)
+""", re.VERBOSE | re.IGNORECASE | re.ASCII)
+
+
+#: Country calling codes of one and two digits; all others have three.
+_CALLING_CODES = {"1", "7", *"""20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62
+    63 64 65 66 81 82 84 86 90 91 92 93 94 95 98""".split()}
+#: The calling code of numbers written without one, as (864) 555-0113.
+_HOME = "1"
 
 
 class Permutation:
@@ -170,10 +178,14 @@ def pseudonym(value: str, kind: str, keyed: Permutation, back: bool = False) ->
                 return new
         return None
     if kind == "phone":
-        code = re.match(r"\+\d{1,3}(?=[ (-])|\+\d", value)[0]
-        if not 8 <= sum(c.isdigit() for c in value) <= 15:
+        digits = re.sub(r"\D", "", value)
+        if not 8 <= len(digits) <= 15:
             return None
-        return code + keyed.characters(value[len(code):], kind, back)
+        # However a number is written, its digits after the calling code are moved
+        # among the numbers of the same code and length.
+        code = next((digits[:n] for n in (1, 2) if digits[:n] in _CALLING_CODES), digits[:3]) if value[0] == "+" else ""
+        rest = iter(code + keyed.characters(digits[len(code):], f"{kind}{code or _HOME}", back))
+        return "".join(next(rest) if c.isdigit() else c for c in value)
     return keyed.characters(value, kind, back)
 
 
@@ -194,12 +206,14 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     ``pseudonyms`` that lists kind, start and length of each replacement (a
     column of that name is overwritten). All other columns and all characters
     around the values stay. Numbers that fail validation are left alone; a null
-    text stays null with an empty list."""
+    text stays null with an empty list. Only ASCII letters and digits take part in
+    values. The time follows the length of a text, however long it is."""
     def scan(texts: pa.Array) -> pa.Array:
         keyed = Permutation(key.encode())
         out, spans = texts.to_pylist(), [[] for _ in range(len(texts))]
         # Most texts have neither a digit nor an at sign.
-        for i in pc.indices_nonzero(pc.fill_null(pc.match_substring_regex(texts, "[0-9@]|(token|key|secret|password) ?="), False)).to_pylist():
+        likely = pc.match_substring_regex(texts, "[0-9@]|(token|key|secret|password) ?=")
+        for i in pc.indices_nonzero(pc.fill_null(likely, False)).to_pylist():
             out[i], spans[i] = replace_personal_data(out[i], keyed)
         return pa.StructArray.from_arrays(
             [pa.array(out, pa.string()), pa.array(spans, pa.list_(pa.struct(
