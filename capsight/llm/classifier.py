@@ -45,12 +45,13 @@ class LinearModel:
 
 def calibrated(weights: np.ndarray, examples: list[Example]) -> LinearModel:
     """Turn margins into probabilities by logistic regression on ``examples``,
-    with smoothed targets so that separable classes stay finite."""
+    with smoothed targets so that separable classes stay finite. Without examples,
+    every text scores one half."""
     margin = np.array([weights[e.features].sum() for e in examples], np.float64)
     label = np.array([e.label for e in examples], bool)
     good, bad = int(label.sum()), int((~label).sum())
     target = np.where(label, (good + 1) / (good + 2), 1 / (bad + 2))
-    spread = margin.std() or 1.0
+    spread = (margin.std() if len(margin) else 0.0) or 1.0
     x = np.stack([margin / spread, np.ones(len(margin))])
     line = np.array([0.0, np.log((good + 1) / (bad + 1))])
     if good and bad:

@@ -22,6 +22,8 @@ from capsight.functions.columns import cut_lineage
 
 #: Vectors that one task compares queries with, at most about.
 BLOCK = 100_000
+#: Cosines that agree to so many decimals are equal but for rounding.
+DECIMALS = 12
 
 
 def probe_order(functions: int, probes: int) -> list[tuple[int, ...]]:
@@ -143,9 +145,9 @@ def _search(distinct: DataFrame, asked: DataFrame, k: int, blocks: int, tables:
                 for i, s in zip(rows.tolist(), score):
                     at = np.arange(len(s))
                     if len(s) > k + 1:
-                        at = np.flatnonzero(s >= np.partition(s, -k - 1)[-k - 1])
+                        at = np.flatnonzero(s >= np.partition(s, -k - 1)[-k - 1] - 10.0 ** -DECIMALS)
                     s, at = np.append(best[i][0], s[at]), np.append(best[i][1], at + lo)
-                    keep = np.lexsort((first[by[at]], -s))[:k + 1]
+                    keep = np.lexsort((first[by[at]], -s.round(DECIMALS)))[:k + 1]
                     best[i] = s[keep], at[keep]
         count = [len(s) for s, _ in best]
         return pa.table({
@@ -166,7 +168,7 @@ def _search(distinct: DataFrame, asked: DataFrame, k: int, blocks: int, tables:
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.round("score", DECIMALS).desc(), "vec_id")
     each = found.select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id != query_id")
     return each.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn(
         "rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -176,10 +178,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, tables: int = 12, f
             width: float = 2.0, probes: int = 100) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row that satisfies ``queries``,
     the ``k`` other rows of largest cosine that the probes find, ties to the
-    smaller id.
+    smaller id. Cosines that differ by rounding only are ties.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Null, zero and non-finite
-    vectors take no part. A query for which the probes find fewer than ``k``
+    vectors take no part, nor do vectors of another length than most rows have:
+    they have no cosine with those. A query for which the probes find fewer than ``k``
     rows is compared with all rows. Equal vectors are compared once, whatever
     their number. With ``functions=0`` every query is.
     """

@@ -51,7 +51,27 @@ def test_one_class_gives_a_constant_score(spark):
     docs, labels = labelled(spark, "scoundrel", 20)
     for some in (labels.where("toxic = 0"), labels.where("toxic = 5")):
         model = toxicity.toxicity_model(docs, some, F.lit(True))
-        assert classifier.score_texts(docs, model).select("score").distinct().count() == 1
+        scores = {r.score for r in classifier.score_texts(docs, model).collect()}
+        assert len(scores) == 1 and 0 < min(scores) <= 0.5
+
+
+def test_without_labels_every_text_scores_one_half(spark):
+    docs, labels = labelled(spark, "scoundrel", 20)
+    for fit in (quality.quality_model, toxicity.toxicity_model):
+        for some in (labels.where("false"), labels.withColumns({"quality": F.lit(None), "toxic": F.lit(None)})):
+            model = fit(docs, some, F.lit(True))
+            assert {r.score for r in classifier.score_texts(docs, model).collect()} == {0.5}
+            assert classifier.keep_accepted(docs, model, 0.3).count() == docs.count()
+
+
+def test_multiples_of_a_vector_are_ties(spark):
+    base = np.random.default_rng(4).normal(size=24)
+    rows = [(i, (base * (i + 1)).tolist()) for i in range(40)] + [(100 + i, (base + i).tolist()) for i in range(1, 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for functions in (0, 8):
+        found = neighbours.nearest(table, F.col("vec_id").isin(0, 7), functions=functions).collect()
+        assert {(r.query_id, r.rank): r.vec_id for r in found} == {
+            **{(0, i): i for i in range(1, 6)}, **{(7, i + 1): i for i in range(5)}}
 
 
 def test_neighbours_find_what_a_full_scan_finds(spark):
