@@ -53,8 +53,35 @@ def unpack(table: pa.Table | pa.RecordBatch, column: str, dtype) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, dtype)
 
 
-def row_sizes(table: pa.Table, column: str, itemsize: int) -> np.ndarray:
-    """Entries held by each row of a packed column."""
-    chunks = [np.diff(np.frombuffer(c.buffers()[1], np.int32)[c.offset:c.offset + len(c) + 1])
-              for c in table.column(column).chunks if len(c)]
-    return np.concatenate(chunks) // itemsize if chunks else np.empty(0, np.int64)
+def shrink(packed: pa.RecordBatch, names: tuple[str, ...] = (), **kinds) -> pa.RecordBatch:
+    """The packed columns compressed, for entries that are many and alike. The first
+    bytes of a row's entries stand before all second ones. Unsigned 64-bit entries
+    are stored as differences, which are small where entries rise. ``names`` lists
+    the columns of the result, where those not in ``packed`` are null."""
+    def small(cell: pa.Scalar, kind) -> bytes:
+        width = np.dtype(kind).itemsize
+        values = np.frombuffer(cell.as_buffer(), np.uint8)
+        if kind is np.uint64:
+            values = np.diff(values.view(np.uint64), prepend=np.uint64(0)).view(np.uint8)
+        data = values.reshape(-1, width).T.tobytes()
+        return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+    columns = {name: pa.array([small(cell, kind) for cell in packed.column(name)], pa.binary())
+               for name, kind in kinds.items()}
+    names = names or tuple(kinds)
+    return pa.RecordBatch.from_arrays(
+        [packed.column("bucket"), *(columns.get(n, pa.nulls(len(packed), pa.binary())) for n in names)],
+        ["bucket", *names])
+
+
+def unshrink(table: pa.Table, column: str, kind) -> np.ndarray:
+    """All entries of one column that ``shrink`` made, in row order."""
+    parts, width = [np.empty(0, kind)], np.dtype(kind).itemsize
+    for cell in table.column(column).drop_null():
+        data = cell.as_buffer()
+        size = int.from_bytes(data[:8], "little")
+        plain = np.frombuffer(pa.decompress(data[8:], size, "zstd"), np.uint8).reshape(width, -1).T
+        values = np.ascontiguousarray(plain).reshape(-1)
+        parts.append((np.cumsum(values.view(np.uint64), dtype=np.uint64) if kind is np.uint64
+                      else values).view(kind))
+    return np.concatenate(parts)

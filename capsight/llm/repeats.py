@@ -1,25 +1,28 @@
 """Removes passages that repeat an earlier document, byte for byte.
 
 A position of a text repeats if the ``length`` bytes from there also start
-somewhere in a document of smaller id. The windows of ``length`` bytes are
-sorted, so equal ones stand together, and each is compared with the smallest
-document id among its equals.
-
-One order of all windows of a corpus does not fit anywhere, so it is cut into
-parts that can't share a match. Every window of ``length`` bytes is filed under
-the smallest hash among the short byte runs in it (its anchor); equal windows
-have equal anchors. Anchors of one document only are dropped first. The windows
-of the others travel as pieces of text, and each part is sorted by itself.
+somewhere in a document of smaller id. This is read off a longest-previous-factor
+array: among suffixes in sorted order, the longest match of a suffix in earlier
+documents is with the nearest one before it, or after it, that is of a smaller
+document. The factor only has to reach ``length``, so suffixes are cut there.
+
+One suffix order of a corpus does not fit anywhere, so it is cut into parts that
+can't share a match. Every window of ``length`` bytes is filed under the smallest
+hash among the short byte runs in it (its anchor); equal windows have equal
+anchors. Anchors of one document only are dropped first. The windows of the others
+travel as pieces of text, and each part is sorted by itself. Of equal pieces in one
+batch of texts only those of the first document travel: the others repeat it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from capsight.llm.arrays import _LETTER, _STEP, mix, text_slices
-from capsight.llm.exchange import bucket_count, pack, packed_schema, unpack
+from capsight.llm.exchange import bucket_count, pack, packed_schema, shrink, unshrink
 
 #: Bytes hashed for an anchor.
 ANCHOR = 16
@@ -59,56 +62,88 @@ def _ragged(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray
     return data[np.repeat(start - total, size) + np.arange(int(size.sum()))]
 
 
-def repeated_windows(data: np.ndarray, start: np.ndarray, size: np.ndarray, anchor: np.ndarray,
-                     doc: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(piece, offset) of each window in pieces of text that also starts in a
-    piece of the same anchor and a smaller document."""
-    raw = data.tobytes()
-    text = [raw[a:a + n] for a, n in zip(start.tolist(), size.tolist())]
-    order = np.lexsort((doc, anchor))
+def first_copies(data: np.ndarray, size: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For each piece of ``data``, the equal piece of the smallest document."""
+    raw, ends = data.tobytes(), np.cumsum(size)
+    text = [raw[a:b] for a, b in zip((ends - size).tolist(), ends.tolist())]
     first: dict[bytes, int] = {}
-    copy = np.full(len(text), -1)
-    for i in order.tolist():
+    copy = np.empty(len(text), np.int64)
+    for i in np.argsort(doc, kind="stable").tolist():
         copy[i] = first.setdefault(text[i], i)
+    return copy
+
+
+def previous_smaller(doc: np.ndarray, match: np.ndarray) -> np.ndarray:
+    """For suffixes in sorted order, the nearest one before each that is of a smaller
+    document and matches it, or -1. ``match`` tells whether a suffix matches the
+    one just before it; suffixes match if all neighbours between them do."""
+    found = np.where(match, np.arange(len(doc)) - 1, -1)
+    left = np.flatnonzero(match)
+    while len(left := left[(found[left] >= 0) & (doc[found[left]] >= doc[left])]):
+        # Nothing between a suffix and the one it points to is smaller.
+        found[left] = found[found[left]]
+    return found
+
+
+def repeated_windows(data: np.ndarray, start: np.ndarray, size: np.ndarray, doc: np.ndarray,
+                     length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(piece, offset) of each window in pieces of text that also starts in a
+    piece of a smaller document. Pieces come in the order of their documents."""
+    count = size - length + 1
+    piece = np.repeat(np.arange(len(size)), count)
+    offset = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+    if not len(piece):
+        return piece, offset
+    suffix = np.lib.stride_tricks.sliding_window_view(data, length)[start[piece] + offset]
+    suffix = np.ascontiguousarray(suffix).view(f"V{length}").ravel()
+    order = np.argsort(suffix, kind="stable")
+    suffix, own = suffix[order], doc[piece[order]]
+    match = np.concatenate([[False], suffix[1:] == suffix[:-1]])
+    before = previous_smaller(own, match)
+    after = previous_smaller(own[::-1], np.concatenate([[False], match[:0:-1]]))[::-1]
+    later = order[(before >= 0) | (after >= 0)]
+    return piece[later], offset[later]
+
+
+def repeated_ranges(data: np.ndarray, size: np.ndarray, anchor: np.ndarray, doc: np.ndarray,
+                    length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(piece, start, end) of ranges in pieces of text that repeat a piece of the
+    same anchor and a smaller document."""
+    copy = first_copies(data, size, doc)
     # A copy of a piece in an earlier document repeats as a whole.
     whole = np.flatnonzero(doc[copy] < doc)
-    own = order[copy[order] == order]
-    kinds = anchor[own]
-    several = np.zeros(len(own), bool)
-    several[1:] = kinds[1:] == kinds[:-1]
-    several[:-1] |= several[1:]
-    several |= size[own] > length + length - ANCHOR  # may repeat its own windows elsewhere
-    own = own[several]
-    count = size[own] - length + 1
-    piece = np.repeat(own, count)
-    offset = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
-    found_piece, found_offset = [], []
-    if len(own):
-        windows = np.lib.stride_tricks.sliding_window_view(data, length)
-        suffix = np.ascontiguousarray(windows[start[piece] + offset]).view(f"V{length}").ravel()
-        rank = np.argsort(suffix, kind="stable")
-        suffix = suffix[rank]
-        runs = np.flatnonzero(np.concatenate([[True], suffix[1:] != suffix[:-1]]))
-        least = np.minimum.reduceat(doc[piece[rank]], runs)
-        later = rank[doc[piece[rank]] > np.repeat(least, np.diff(runs, append=len(rank)))]
-        # More copies of a piece in its own document repeat where it does.
-        again = np.flatnonzero((copy != np.arange(len(copy))) & (doc[copy] == doc))
-        later = later[np.argsort(piece[later], kind="stable")]
-        begin = np.searchsorted(piece[later], copy[again])
-        count = np.searchsorted(piece[later], copy[again], "right") - begin
-        same = later[np.repeat(begin - np.cumsum(count) + count, count) + np.arange(int(count.sum()))]
-        found_piece += [piece[later], np.repeat(again, count)]
-        found_offset += [offset[later], offset[same]]
-    count = size[whole] - length + 1
-    found_piece.append(np.repeat(whole, count))
-    found_offset.append(np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count))
-    return np.concatenate(found_piece), np.concatenate(found_offset)
+    own = np.flatnonzero(copy == np.arange(len(copy)))
+    _, kind, kinds = np.unique(anchor[own], return_inverse=True, return_counts=True)
+    own = own[kinds[kind] > 1]
+    own = own[np.argsort(doc[own], kind="stable")]
+    found, offset = repeated_windows(data, (np.cumsum(size) - size)[own], size[own], doc[own], length)
+    order = np.argsort(own[found], kind="stable")
+    found, offset = own[found][order], offset[order]
+    # More copies of a piece in its own document repeat where it does.
+    again = np.flatnonzero((copy != np.arange(len(copy))) & (doc[copy] == doc))
+    begin = np.searchsorted(found, copy[again])
+    count = np.searchsorted(found, copy[again], "right") - begin
+    same = offset[np.repeat(begin - np.cumsum(count) + count, count) + np.arange(int(count.sum()))]
+    first = np.concatenate([np.zeros(len(whole), np.int64), offset, same])
+    return (np.concatenate([whole, found, np.repeat(again, count)]), first,
+            first + np.concatenate([size[whole], np.full(len(offset) + len(same), length)]))
+
+
+def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(document, start and end in one number) of ranges, joined where they meet.
+    A range that starts later than another of its document doesn't end earlier."""
+    order = np.lexsort((end, start, doc))
+    doc, start, end = doc[order], start[order], end[order]
+    new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])])[:len(doc)]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(doc))[:len(first)] - 1
+    return doc[first], start[first] | (end[last] << 32)
 
 
 def _per_document(packed: DataFrame, column: str, kind: str) -> DataFrame:
     """(doc_id, column): a document's entries from all buckets as one array."""
     def gather(table: pa.Table) -> pa.Table:
-        doc, value = unpack(table, "doc_id", np.int64), unpack(table, column, kind)
+        doc, value = unshrink(table, "doc_id", np.int64), unshrink(table, column, kind)
         order = np.argsort(doc, kind="stable")
         ids, first = np.unique(doc[order], return_index=True)
         ends = (np.append(first, len(doc)) * value.itemsize).astype(np.int32)
@@ -124,6 +159,7 @@ def repeated_spans(texts: DataFrame, length: int = 50) -> DataFrame:
 
     def anchors(batches):
         for batch in batches:
+            batch = batch.filter(batch.column("doc_id").is_valid())
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             parts = []
             for row, data, offsets in text_slices(batch.column("text")):
@@ -131,21 +167,26 @@ def repeated_spans(texts: DataFrame, length: int = 50) -> DataFrame:
                 parts.append((anchor, ids[row + text]))
             if parts:
                 anchor, doc = map(np.concatenate, zip(*parts))
-                yield pack(anchor, buckets, anchor=anchor, doc_id=doc)
+                order = np.argsort(anchor)
+                yield shrink(pack(anchor[order], buckets, anchor=anchor[order], doc_id=doc[order]),
+                             anchor=np.uint64, doc_id=np.int64)
 
     def shared(table: pa.Table) -> pa.Table:
-        anchor, doc = unpack(table, "anchor", np.uint64), unpack(table, "doc_id", np.int64)
+        anchor, doc = unshrink(table, "anchor", np.uint64), unshrink(table, "doc_id", np.int64)
         order = np.argsort(anchor)
         anchor, doc = anchor[order], doc[order]
         runs = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])[:len(anchor)])
         size = np.diff(runs, append=len(anchor))
-        several = np.minimum.reduceat(doc, runs) < np.maximum.reduceat(doc, runs)
+        several = np.minimum.reduceat(doc, runs) < np.maximum.reduceat(doc, runs) if len(runs) else runs > 0
         use = np.repeat(several, size)
-        return pa.Table.from_batches([pack(doc[use].view(np.uint64), buckets, doc_id=doc[use], anchor=anchor[use])])
+        anchor, doc = anchor[use], doc[use]
+        # In ascending order of anchors, which take less room as differences.
+        return pa.Table.from_batches([shrink(pack(doc.view(np.uint64), buckets, doc_id=doc, anchor=anchor),
+                                             anchor=np.uint64, doc_id=np.int64)])
 
     def pieces(batches):
         for batch in batches:
-            batch = batch.filter(batch.column("anchor").is_valid())
+            batch = batch.filter(pc.and_(batch.column("anchor").is_valid(), batch.column("doc_id").is_valid()))
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             wanted = batch.column("anchor").to_pylist()
             parts = []
@@ -155,37 +196,41 @@ def repeated_spans(texts: DataFrame, length: int = 50) -> DataFrame:
                 # An anchor that another text of the slice shares is shared too.
                 use = np.isin(anchor, np.concatenate(mine)) if mine else np.zeros(0, bool)
                 text, first, size = text[use], first[use], (last - first)[use] + length
-                parts.append((anchor[use], ids[row + text], (first - offsets[text]).astype(np.int32),
-                              size.astype(np.int32), _ragged(data, first, size)))
-            if parts:
-                anchor, doc, start, size, text = map(np.concatenate, zip(*parts))
-                bucket = (anchor % np.uint64(buckets)).astype(np.uint16)
-                order = np.argsort(bucket, kind="stable")
-                used, count = np.unique(bucket, return_counts=True)
-                total = np.concatenate([[0], np.cumsum(size[order], dtype=np.int64)])
-                ends = total[np.concatenate([[0], np.cumsum(count)])].astype(np.int32)
-                blob = _ragged(text, (np.cumsum(size, dtype=np.int64) - size)[order], size[order])
-                out = pack(anchor, buckets, anchor=anchor, doc_id=doc, start=start, size=size)
-                yield out.append_column("bytes", pa.Array.from_buffers(
-                    pa.binary(), len(used), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(blob))]))
+                parts.append((anchor[use], ids[row + text], first - offsets[text], size, _ragged(data, first, size)))
+            if not parts:
+                continue
+            anchor, doc, start, size, text = map(np.concatenate, zip(*parts))
+            repeats = doc[first_copies(text, size, doc)] < doc
+            own, spans = _spans(doc[repeats], start[repeats], (start + size)[repeats])
+            yield shrink(pack(own.view(np.uint64), buckets, span_doc=own, spans=spans), names,
+                         span_doc=np.int64, spans=np.int64)
+            # By anchor, so that similar pieces stand together and take less room.
+            order = np.flatnonzero(~repeats)
+            order = order[np.lexsort((anchor[order], anchor[order] % np.uint64(buckets)))]
+            text = _ragged(text, (np.cumsum(size) - size)[order], size[order])
+            anchor, doc, start, size = anchor[order], doc[order], start[order], size[order]
+            out = pack(anchor, buckets, anchor=anchor, doc_id=doc, start=start.astype(np.int32),
+                       size=size.astype(np.int32))
+            cuts = np.searchsorted(anchor % np.uint64(buckets), out.column("bucket").to_numpy().astype(np.uint64))
+            ends = np.append(np.concatenate([[0], np.cumsum(size)])[cuts], len(text)).astype(np.int32)
+            out = out.append_column("bytes", pa.Array.from_buffers(
+                pa.binary(), len(out), [None, pa.py_buffer(ends), pa.py_buffer(text)]))
+            yield shrink(out, names, anchor=np.uint64, doc_id=np.int64, start=np.int32, size=np.int32, bytes=np.uint8)
 
     def match(table: pa.Table) -> pa.Table:
-        doc, size = unpack(table, "doc_id", np.int64), unpack(table, "size", np.int32).astype(np.int64)
-        begin = unpack(table, "start", np.int32).astype(np.int64)
-        piece, offset = repeated_windows(unpack(table, "bytes", np.uint8), np.cumsum(size) - size, size,
-                                         unpack(table, "anchor", np.uint64), doc, length)
-        place = begin[piece] + offset
-        order = np.lexsort((place, doc[piece]))
-        own, place = doc[piece][order], place[order]
-        new = np.concatenate([[True], (own[1:] != own[:-1]) | (place[1:] > place[:-1] + 1)])[:len(own)]
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(own))[:len(first)] - 1
-        span = place[first] | ((place[last] + length) << 32)
-        return pa.Table.from_batches([pack(own[first].view(np.uint64), buckets, doc_id=own[first], spans=span)])
-
-    names = ("anchor", "doc_id", "start", "size", "bytes")
+        doc, start = unshrink(table, "doc_id", np.int64), unshrink(table, "start", np.int32).astype(np.int64)
+        piece, first, last = repeated_ranges(
+            unshrink(table, "bytes", np.uint8), unshrink(table, "size", np.int32).astype(np.int64),
+            unshrink(table, "anchor", np.uint64), doc, length)
+        own, spans = _spans(doc[piece], start[piece] + first, start[piece] + last)
+        own = np.concatenate([own, unshrink(table, "span_doc", np.int64)])
+        spans = np.concatenate([spans, unshrink(table, "spans", np.int64)])
+        return pa.Table.from_batches([shrink(pack(own.view(np.uint64), buckets, doc_id=own, spans=spans),
+                                             doc_id=np.int64, spans=np.int64)])
+
+    names = ("anchor", "doc_id", "start", "size", "bytes", "span_doc", "spans")
     known = texts.mapInArrow(anchors, packed_schema("anchor", "doc_id")).groupBy("bucket").applyInArrow(
-        shared, packed_schema("doc_id", "anchor"))
+        shared, packed_schema("anchor", "doc_id"))
     marked = texts.join(_per_document(known, "anchor", np.uint64).hint("shuffle_hash"), "doc_id", "left")
     # No filter before this step: it would reach the texts, and their exchange
     # could not be reused for the join that removes the spans.
@@ -200,7 +245,8 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     starts in a document of smaller id; ``removed`` lists the removed ranges
     (start, end), which neither touch nor overlap. What repeats is judged on the
     given texts, so the first document that has a passage keeps it. A null text is
-    empty; texts of fewer than ``length`` bytes stay whole."""
+    empty; texts of fewer than ``length`` bytes and those without an id stay whole.
+    Rows with the same id must have the same text, and are cut alike."""
     texts = docs.select("doc_id", "text")
 
     def cut(batches):

@@ -82,6 +82,7 @@ def test_near_phrases_allow_any_order(spark):
 
 
 @pytest.mark.parametrize("rows", [texts(60, vocabulary=12), [
+    f"{i} {'This line stands in all of them. ' * (1 + i % 3)}{i * i}" for i in range(300)], [
     "A passage that stands in both of them.",
     "head: A passage that stands in both of them. tail\n" * 3,
     "other " + "head: A passage that stands in both of them. tail\n" * 2]])
@@ -99,6 +100,27 @@ def test_repeats_match_brute_force(spark, rows):
     assert {d: bytes(r.kept) for d, r in got.items()} == want
 
 
+def test_previous_smaller_documents_match_brute_force():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 2, 300):
+        doc, match = rng.integers(0, 9, size), rng.random(size) < 0.8
+        match[:1] = False
+        want = []
+        for i in range(size):
+            j = i
+            while j >= 0 and doc[j] >= doc[i]:
+                j = j - 1 if match[j] else -1
+            want.append(j)
+        assert repeats.previous_smaller(doc, match).tolist() == want
+
+
+def test_texts_without_id_are_neither_cut_nor_compared(spark):
+    line = "A passage that stands in all of them."
+    docs = spark.createDataFrame([(None, line), (7, line), (9, line)], "doc_id long, text string")
+    got = by_id(repeats.without_repeats(docs, length=20))
+    assert {d: bytes(r.kept).decode() for d, r in got.items()} == {None: line, 7: line, 9: ""}
+
+
 def test_language_model_matches_brute_force(spark):
     rows = texts(vocabulary=500)
     split = [words(t) for t in rows]
