@@ -16,6 +16,8 @@ batch of texts only those of the first document travel: the others repeat it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +28,8 @@ from capsight.llm.exchange import bucket_count, pack, packed_schema, shrink, uns
 
 #: Bytes hashed for an anchor.
 ANCHOR = 16
+#: Bytes of pieces handled at once.
+BLOCK = 1 << 22
 
 
 def _slide(x: np.ndarray, width: int, join) -> np.ndarray:
@@ -56,10 +60,26 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int):
     return text[good], first[good], last[good], low[first[good]]
 
 
+def _blocks(size: np.ndarray, kind: np.ndarray) -> Iterator[slice]:
+    """Consecutive pieces of about ``BLOCK`` bytes together. Neighbours of one kind
+    stay together."""
+    total = np.concatenate([[0], np.cumsum(size)])
+    cuts = np.append(np.flatnonzero(kind[1:] != kind[:-1]) + 1, len(kind))
+    at = 0
+    while at < len(size):
+        end = min(len(size), max(at + 1, int(np.searchsorted(total, total[at] + BLOCK))))
+        end = int(cuts[np.searchsorted(cuts, end)])
+        yield slice(at, end)
+        at = end
+
+
 def _ragged(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The bytes of all given ranges, one after the other."""
-    total = np.cumsum(size) - size
-    return data[np.repeat(start - total, size) + np.arange(int(size.sum()))]
+    parts = [np.empty(0, np.uint8)]
+    for some in _blocks(size, np.arange(len(size))):
+        total = np.cumsum(size[some]) - size[some]
+        parts.append(data[np.repeat(start[some] - total, size[some]) + np.arange(int(size[some].sum()))])
+    return np.concatenate(parts)
 
 
 def first_copies(data: np.ndarray, size: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -200,15 +220,20 @@ def repeated_spans(texts: DataFrame, length: int = 50) -> DataFrame:
             if not parts:
                 continue
             anchor, doc, start, size, text = map(np.concatenate, zip(*parts))
-            repeats = doc[first_copies(text, size, doc)] < doc
+            # By anchor: equal pieces have equal ones, and similar pieces take less room together.
+            order = np.lexsort((anchor, anchor % np.uint64(buckets)))
+            text = _ragged(text, (np.cumsum(size) - size)[order], size[order])
+            anchor, doc, start, size = anchor[order], doc[order], start[order], size[order]
+            begin, repeats = np.cumsum(size) - size, np.zeros(len(size), bool)
+            for some in _blocks(size, anchor):
+                first = begin[some.start]
+                copy = first_copies(text[first:first + size[some].sum()], size[some], doc[some])
+                repeats[some] = doc[some][copy] < doc[some]
             own, spans = _spans(doc[repeats], start[repeats], (start + size)[repeats])
             yield shrink(pack(own.view(np.uint64), buckets, span_doc=own, spans=spans), names,
                          span_doc=np.int64, spans=np.int64)
-            # By anchor, so that similar pieces stand together and take less room.
-            order = np.flatnonzero(~repeats)
-            order = order[np.lexsort((anchor[order], anchor[order] % np.uint64(buckets)))]
-            text = _ragged(text, (np.cumsum(size) - size)[order], size[order])
-            anchor, doc, start, size = anchor[order], doc[order], start[order], size[order]
+            text = text[np.repeat(~repeats, size)]
+            anchor, doc, start, size = anchor[~repeats], doc[~repeats], start[~repeats], size[~repeats]
             out = pack(anchor, buckets, anchor=anchor, doc_id=doc, start=start.astype(np.int32),
                        size=size.astype(np.int32))
             cuts = np.searchsorted(anchor % np.uint64(buckets), out.column("bucket").to_numpy().astype(np.uint64))
@@ -218,13 +243,18 @@ def repeated_spans(texts: DataFrame, length: int = 50) -> DataFrame:
             yield shrink(out, names, anchor=np.uint64, doc_id=np.int64, start=np.int32, size=np.int32, bytes=np.uint8)
 
     def match(table: pa.Table) -> pa.Table:
+        data, anchor = unshrink(table, "bytes", np.uint8), unshrink(table, "anchor", np.uint64)
+        size = unshrink(table, "size", np.int32).astype(np.int64)
+        order, begin = np.argsort(anchor, kind="stable"), np.cumsum(size) - size
         doc, start = unshrink(table, "doc_id", np.int64), unshrink(table, "start", np.int32).astype(np.int64)
-        piece, first, last = repeated_ranges(
-            unshrink(table, "bytes", np.uint8), unshrink(table, "size", np.int32).astype(np.int64),
-            unshrink(table, "anchor", np.uint64), doc, length)
-        own, spans = _spans(doc[piece], start[piece] + first, start[piece] + last)
-        own = np.concatenate([own, unshrink(table, "span_doc", np.int64)])
-        spans = np.concatenate([spans, unshrink(table, "spans", np.int64)])
+        found = [(unshrink(table, "span_doc", np.int64), unshrink(table, "spans", np.int64))]
+        for some in _blocks(size[order], anchor[order]):
+            use = order[some]
+            piece, first, last = repeated_ranges(_ragged(data, begin[use], size[use]), size[use], anchor[use],
+                                                 doc[use], length)
+            place = start[use][piece]
+            found.append(_spans(doc[use][piece], place + first, place + last))
+        own, spans = map(np.concatenate, zip(*found))
         return pa.Table.from_batches([shrink(pack(own.view(np.uint64), buckets, doc_id=own, spans=spans),
                                              doc_id=np.int64, spans=np.int64)])
 
