@@ -1,9 +1,9 @@
 """Finds licence texts: named licences, and passages that contain a notice.
 
 A notice may be wrapped over lines, so texts are searched as one sequence of
-words, and line by line only for very short notices. A template matches where a window of about its length has at least a
-given share of its distinct words. Texts are cut into blocks that overlap so far
-that every window lies in one of them. Blocks with enough words of a template
+words. A template matches where a window of about its length has at least a given
+share of its distinct words. Texts are cut into blocks that overlap so far that
+every window lies in one of them. Blocks with enough words of a template
 are found by an exact set-similarity join on built-in functions, and only their
 windows are compared. Words are put in one global order, rarest first; a match
 must have one of the template's first words (prefix filter), enough words
@@ -45,9 +45,6 @@ TEMPLATES = (
 )
 #: Share of a template's distinct words that a matching window has.
 CONTAINMENT = 0.85
-#: Notices of at most so many words must stand on one line: such words also meet
-#: by chance where one line ends and the next begins.
-SHORT = 3
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -122,8 +119,7 @@ def notice_blocks(texts: DataFrame, templates=TEMPLATES, containment: float = CO
     given templates, whose number is small. The order of words is by the
     documents that have them, over all documents."""
     given = _given(texts.sparkSession, templates).withColumn(
-        "width", F.ceil(F.col("length") / F.lit(containment) - 1e-9).cast("int")).withColumn(
-        "wrapped", F.col("length") > SHORT)
+        "width", F.ceil(F.col("length") / F.lit(containment) - 1e-9).cast("int"))
     widest = given.agg(F.max("width")).first()[0]
     often = texts.select(F.explode("seen").alias("word")).groupBy("word").count()
     order = Window.partitionBy("template").orderBy(F.coalesce("count", F.lit(0)), "word")
@@ -131,18 +127,13 @@ def notice_blocks(texts: DataFrame, templates=TEMPLATES, containment: float = CO
         F.broadcast(often), "word", "left")  # at most the words of all templates
     prefix = ranked.withColumn("least", _least(F.col("size"), containment)).withColumn(
         "rank", F.row_number().over(order)).where("rank <= size - least + 1").drop("count")
-    text = F.col("text")
-    parts = F.create_map(F.lit(True), F.array(text_words(text)),
-                         F.lit(False), F.transform(F.split(text, "\n"), text_words))
-
-    def overlapping(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(widest))
-        return F.transform(starts, lambda at: F.slice(words, at, 2 * widest - 1))
-    blocks = texts.where("text is not null").select("doc_id", "seen", F.explode(parts).alias("wrapped", "parts")).select(
-        "doc_id", "seen", "wrapped", F.posexplode(F.flatten(F.transform("parts", overlapping))).alias(
+    words = text_words(F.col("text"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("all"), F.lit(1)), F.lit(widest))
+    blocks = texts.where("text is not null").select("doc_id", "seen", words.alias("all")).select(
+        "doc_id", "seen", F.posexplode(F.transform(starts, lambda at: F.slice("all", at, 2 * widest - 1))).alias(
             "block", "passage")).select(
-        "doc_id", "block", "wrapped", "passage", F.array_intersect("passage", "seen").alias("words"))
-    near = blocks.select("*", F.explode("words").alias("word")).join(F.broadcast(prefix), ["word", "wrapped"]).where(
+        "doc_id", "block", "passage", F.array_intersect("passage", "seen").alias("words"))
+    near = blocks.select("*", F.explode("words").alias("word")).join(F.broadcast(prefix), "word").where(
         F.size("words") >= F.col("least"))
     # The first common word in the global order is the one of least rank; from
     # there on, the template must still have enough words.

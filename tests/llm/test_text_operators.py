@@ -187,7 +187,7 @@ def test_licences_are_found_by_name_and_notice(spark):
     got = by_id(licenses.scan_licences(documents(spark, rows)))
     found = [(got[n * 3 + 1].n_named, got[n * 3 + 1].first_word, got[n * 3 + 1].last_word,
               got[n * 3 + 1].labels) for n in range(len(rows))]
-    assert found == [(2, 2, 4, ["mit"]), (0, None, None, []), (0, None, None, ["all-rights-reserved"]),
+    assert found == [(2, 2, 4, ["mit"]), *[(0, None, None, ["all-rights-reserved"])] * 2,
                      (0, None, None, []), (0, None, None, []), (0, None, None, ["mit"]), (0, None, None, [])]
 
 
