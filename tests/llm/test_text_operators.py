@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -201,6 +202,28 @@ def test_notices_are_found_across_lines_but_not_in_scattered_words(spark):
     assert all(got[n * 3 + 1].score == 1 for n in range(6))
 
 
+def test_notices_match_brute_force(spark):
+    rng, notices = random.Random(11), [(label, words(text)) for label, text in licenses.TEMPLATES]
+    rows = [None, "", "reserved"]
+    for _ in range(150):
+        # A damaged notice between other words, with line breaks anywhere.
+        text = [w for w in rng.choice(notices)[1] if rng.random() < 0.93]
+        for _ in range(rng.randrange(4)):
+            text.insert(rng.randrange(len(text) + 1), rng.choice(["of", "the", "x"]))
+        text = ["y"] * rng.randrange(60) + text + rng.choices(["all", "rights", "license", "y"], k=rng.randrange(40))
+        rows.append("".join(w + rng.choice([" ", " ", "\n", ", "]) for w in text))
+    got = by_id(licenses.scan_licences(documents(spark, rows)))
+    for n, row in enumerate(rows):
+        have, line = words(row), f" {' '.join(words(row))} "
+        want = {label for phrase, label in licenses.PHRASES.items() if f" {phrase} " in line}
+        for label, notice in notices:
+            width = math.ceil(len(notice) / licenses.CONTAINMENT - 1e-9)
+            least = math.ceil(len(set(notice)) * licenses.CONTAINMENT - 1e-9)
+            if any(len(set(have[i:i + width]) & set(notice)) >= least for i in range(len(have))):
+                want.add(label)
+        assert got[n * 3 + 1].labels == sorted(want), row
+
+
 def test_pseudonyms_keep_format_and_can_be_undone(spark):
     # All values are made up for the test.
     text = ('Card 4952935900253052, not 4952935900253053; mail jo.12@example.com, +1 (864) 555-0113, 10.1.2.33, '
