@@ -1,7 +1,7 @@
 """Toxicity by a counterfactually regularised linear classifier.
 
 Every labelled text that names a group of people gets a twin in which the names
-are swapped for others of the same kind. Besides the logistic loss, the fit
+are swapped for others of the same kind. Besides the hinge loss, the fit
 penalises the squared difference between the scores of a text and its twin, so
 that naming a group does not by itself make a text look toxic.
 """
