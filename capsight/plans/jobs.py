@@ -27,7 +27,7 @@ from capsight.operators.nearest import unserved_places
 from capsight.plans.backtest import backtest_summary, forecast_backtest
 from capsight.plans.demand import DemandPlan
 from capsight.plans.medallion import medallion_refresh
-from capsight.plans.report import eda_profile
+from capsight.plans.report import MEASURES, eda_profile
 from capsight.session import content_stamp, join, shared_root
 from capsight.sources.export import export_predictions, validate_output
 from capsight.sources.ingest import bronze_ingest, csv_landing
@@ -498,14 +498,8 @@ def volume_histogram(spark: SparkSession, source_dir: str, bins: int = 80) -> Da
     return profile.histogram(_plan(spark, source_dir).gold, "total_historic_volume", bins)
 
 
-MASTER_MEASURES = ["cooler_count", "total_historic_volume", "avg_transaction_size",
-                   "transaction_count", "poi_restaurant_count", "poi_school_count",
-                   "poi_hospital_count", "poi_cafe_count", "poi_supermarket_count",
-                   "poi_bus_station_count"]
-
-
 def master_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.correlation_matrix(_plan(spark, source_dir).gold, MASTER_MEASURES)
+    return profile.correlation_matrix(_plan(spark, source_dir).gold, MEASURES)
 
 
 def common_poi_types(spark: SparkSession, source_dir: str, k: int = 12) -> DataFrame:

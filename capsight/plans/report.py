@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from capsight.operators import profile, series
 from capsight.plans.demand import DemandPlan
 
+#: Numeric columns of the outlet master that are correlated.
 MEASURES = ["cooler_count", "total_historic_volume", "avg_transaction_size",
             "transaction_count", "poi_restaurant_count", "poi_school_count",
             "poi_hospital_count", "poi_cafe_count", "poi_supermarket_count",
