@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capsight.functions.columns import cut_lineage
 from capsight.operators import profile, series
 from capsight.plans.demand import DemandPlan
 
@@ -30,7 +31,8 @@ def _hist_view(values: DataFrame, col: str, bins: int, view: str) -> DataFrame:
 
 
 def eda_profile(plan: DemandPlan) -> DataFrame:
-    gold = plan.gold
+    # Many views read the master, so it is joined once.
+    gold = cut_lineage(plan.gold)
     views = [
         _hist_view(gold, "total_historic_volume", 80, "volume_histogram"),
         _hist_view(gold.select(F.log1p("total_historic_volume").alias("v")), "v", 80,
@@ -48,7 +50,7 @@ def eda_profile(plan: DemandPlan) -> DataFrame:
     views.append(cats.select(F.concat(F.lit("count_by_"), F.col("attribute")).alias("view"),
                              F.col("value").alias("label"), F.col("rank").alias("position"),
                              F.col("outlets").cast("double").alias("value")))
-    top = profile.top_poi_categories(plan.pairs, plan.master_raw, 12)
+    top = profile.top_poi_categories(plan.nearby, plan.master_raw, 12)
     views.append(top.select(F.lit("top_poi_categories").alias("view"),
                             F.col("poi_type").alias("label"), F.col("rank").alias("position"),
                             F.col("mean_count").alias("value")))

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+
+import numpy as np
+from pyspark.sql import functions as F
+
 from capsight.config import Settings
-from capsight.operators import peers
+from capsight.operators import peers, spatial
 from tests.test_operators import PEER_COLUMNS, _brute_peers
 
 
@@ -33,3 +37,18 @@ def test_peers_are_found_across_blocks(spark, monkeypatch):
     for r in peers.knn_peers(df, peers.peer_lists(df, settings), settings).orderBy("outlet_id", "peer_rank").collect():
         found.setdefault(r.outlet_id, []).append(r.peer_id)
     assert found == _brute_peers(rows, 6)
+
+
+def test_places_near_outlets_are_counted_as_listed(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "_AT_ONCE", 500)
+    monkeypatch.setattr(spatial, "_TYPES", 3)
+    rng = np.random.default_rng(6)
+    spots = lambda n: zip((7.5 + rng.normal(0, 0.02, n)).tolist(), (80.5 + rng.normal(0, 0.02, n)).tolist())
+    # Some outlets have several locations, whose circles overlap.
+    coords = spark.createDataFrame([(i % 250, *at) for i, at in enumerate(spots(300))] + [(900, None, 80.5)],
+                                   "outlet_id bigint, latitude double, longitude double")
+    pois = spark.createDataFrame([(i, f"type {i % 7}", *at) for i, at in enumerate(spots(800))],
+                                 "element_id bigint, poi_type string, lat double, lon double")
+    listed = spatial.outlet_poi_pairs(coords, pois).groupBy("outlet_id", "poi_type").count()
+    counted = spatial.nearby_types(coords, pois).groupBy("outlet_id", "poi_type").agg(F.sum("places"))
+    assert sorted(counted.collect()) == sorted(listed.collect()) and listed.count() > 500
