@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from capsight.config import Settings
-from capsight.operators import peers, spatial
+from capsight.operators import clusters, peers, spatial
 from tests.test_operators import PEER_COLUMNS, _brute_peers
 
 
@@ -52,3 +52,10 @@ def test_places_near_outlets_are_counted_as_listed(spark, monkeypatch):
     listed = spatial.outlet_poi_pairs(coords, pois).groupBy("outlet_id", "poi_type").count()
     counted = spatial.nearby_types(coords, pois).groupBy("outlet_id", "poi_type").agg(F.sum("places"))
     assert sorted(counted.collect()) == sorted(listed.collect()) and listed.count() > 500
+
+
+def test_cluster_fits_share_their_rounds(spark):
+    points = spark.range(3000).select(F.col("id").alias("outlet_id"), (F.rand(1) * 4 + 6).alias("latitude"),
+                                      (F.rand(2) * 2 + 79).alias("longitude")).localCheckpoint()
+    # Five fits that each went their own rounds would take about 200 jobs.
+    assert _jobs(spark, "clusters", lambda: clusters.spatial_clusters(points, Settings(restarts=5))) < 120
